@@ -7,8 +7,10 @@ empty ones included), then ``LDA`` with the online variational optimizer.
 
 The vocabulary is capped (50,000 terms by default) and is the only table the
 driver holds; the LDA model itself is a k x V matrix on the driver, as in
-Spark ML.  Documents are sorted by id inside their partitions before fitting
-so that the optimizer's per-partition sampling sees a stable row order.
+Spark ML.  The input is cut to partitions of ``DOCS_PER_PARTITION`` documents
+(each online iteration runs one job over them), and documents are sorted by id
+inside their partitions so that the optimizer's per-partition sampling sees a
+stable row order.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ DEFAULT_ITERATIONS = 20
 DEFAULT_SUBSAMPLING = 0.05
 MAX_VOCABULARY = 1_000_000
 
+# Documents per partition of the LDA input; sized so that a partition of
+# sparse vectors stays in the tens of megabytes for paper-length texts.
+DOCS_PER_PARTITION = 2_000
+
 
 class TopicModel:
     """A fitted topic model with the vocabulary and feature stages it needs."""
@@ -69,7 +75,10 @@ class TopicModel:
         counted = counter.transform(docs.select("source_id", "tokens"))
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted) if weighting == "tfidf" else None
         model = cls(vocabulary, counter, idf, None)
-        features = model.features(docs).sortWithinPartitions("source_id").cache()
+        n_docs = idf.numDocs if idf is not None else docs.count()
+        features = model.features(docs)
+        parts = max(1, min(features.rdd.getNumPartitions(), -(-n_docs // DOCS_PER_PARTITION)))
+        features = features.coalesce(parts).sortWithinPartitions("source_id")
         lda = LDA(
             k=k,
             seed=seed,
@@ -78,8 +87,9 @@ class TopicModel:
             optimizer="online",
             featuresCol="features",
         )
+        # LDA persists its own vector input for the iterations when the
+        # DataFrame is not cached.
         model.lda = lda.fit(features)
-        features.unpersist()
         return model
 
     def features(self, docs: DataFrame) -> DataFrame:
