@@ -25,8 +25,13 @@ MAX_RESOURCE_ROWS = 5_000_000
 
 
 def distinct_papers(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:
-    """One row per ``source_id`` (repeated rows are copies), keeping ``columns``."""
-    return papers.select(*columns).dropDuplicates(["source_id"])
+    """One row per ``source_id`` (repeated rows are copies), keeping ``columns``.
+
+    The rows are hash-partitioned by ``source_id`` and copies removed with a
+    hash aggregation inside each partition: one shuffle, no sort of the text,
+    and the result stays partitioned by paper for the stages that follow.
+    """
+    return papers.select(*columns).repartition("source_id").distinct()
 
 
 def corpus(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:

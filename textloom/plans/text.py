@@ -26,13 +26,14 @@ SKETCH_RSD = 0.01
 class PreparedCorpus:
     """Prepared tokens of a corpus with its vocabulary and weights.
 
-    The prepared long form is cached because the vocabulary, the term
-    frequencies and the document count each read it.
+    The prepared token arrays (one row per paper) are cached, because the
+    vocabulary, the term frequencies, the document count and the topic
+    features each read them; the arrays are far smaller than the raw text.
     """
 
     def __init__(self, papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame, vocab_size: int = feat.VOCABULARY_SIZE):
         self.docs = tx.corpus(papers)
-        self.rows = tx.prepared_rows(self.docs, lemmas, stop_words).cache()
+        self.prepared = tx.regroup(tx.prepared_rows(self.docs, lemmas, stop_words)).cache()
         self.vocab_size = vocab_size
         self._vocab = None
         self._tf = None
@@ -49,11 +50,11 @@ class PreparedCorpus:
 
     def tokens(self) -> DataFrame:
         """``(source_id, tokens)`` per corpus paper."""
-        return tx.regroup(self.rows)
+        return self.prepared
 
     def terms(self) -> DataFrame:
-        """Prepared token occurrences only (removed tokens dropped)."""
-        return self.rows.where(F.col("token").isNotNull())
+        """``(source_id, token)``: one row per prepared token occurrence."""
+        return self.prepared.select("source_id", F.explode("tokens").alias("token"))
 
     def vocabulary(self) -> DataFrame:
         if self._vocab is None:
@@ -67,14 +68,14 @@ class PreparedCorpus:
 
     def idf(self) -> DataFrame:
         if self._idf is None:
-            self._idf = feat.idf_weights(self.term_frequencies(), self.docs).cache()
+            self._idf = feat.idf_weights(self.term_frequencies(), self.prepared).cache()
         return self._idf
 
     def tfidf(self) -> DataFrame:
         return feat.tfidf(self.term_frequencies(), self.idf())
 
     def unpersist(self) -> None:
-        for df in (self.rows, self._vocab, self._tf, self._idf):
+        for df in (self.prepared, self._vocab, self._tf, self._idf):
             if df is not None:
                 df.unpersist()
 
