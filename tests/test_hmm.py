@@ -141,3 +141,29 @@ def test_long_sentence_does_not_underflow(spark):
     r = model(spark, start, trans, emit).summary(obs(spark, seq)).collect()[0]
     assert r["n_steps"] == 5000 and r["final_state"] == 0
     assert r["log_prob"] == pytest.approx(math.log(0.5) * 5000 + math.log(0.2) * 5000, rel=1e-9)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_group_decoder_matches_single_sentence_decoder(seed):
+    from textloom.operators.hmm import decode_group
+
+    rng = np.random.default_rng(100 + seed)
+    n = 4
+    log_start = np.log(rng.random(n))
+    trans = rng.random((n, n))
+    trans[rng.random((n, n)) < 0.3] = 0.0
+    with np.errstate(divide="ignore"):
+        log_trans = np.log(trans)
+    emits = []
+    for length in rng.integers(1, 40, 60):
+        e = rng.random((length, n))
+        e[rng.random((length, n)) < 0.2] = 0.0
+        with np.errstate(divide="ignore"):
+            emits.append(np.log(e))
+    for e, (score, back, path, final, best) in zip(emits, decode_group(emits, log_start, log_trans)):
+        s1, b1 = viterbi(e, log_start, log_trans)
+        p1, f1, best1 = backtrace(s1, b1)
+        assert np.array_equal(score, s1) and np.array_equal(back, b1)
+        assert (path is None) == (p1 is None)
+        if p1 is not None:
+            assert list(path) == list(p1) and final == f1 and best == best1

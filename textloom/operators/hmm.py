@@ -44,18 +44,6 @@ SUMMARY_SCHEMA = (
 )
 
 
-@dataclass
-class Decoded:
-    """The trellis of one sentence."""
-
-    positions: np.ndarray  # (T,) int
-    symbols: np.ndarray  # (T,) int, -1 where NULL
-    null_symbol: np.ndarray  # (T,) bool
-    unknown: np.ndarray  # (T,) bool: symbol without emission rows
-    score: np.ndarray  # (T, N) log scores, -inf for impossible cells
-    back: np.ndarray  # (T, N) predecessor index, -1 where none
-
-
 def _first_within(values: np.ndarray, best: np.ndarray, axis: int) -> np.ndarray:
     """Index of the first entry within ``TIE_TOLERANCE`` of ``best`` along ``axis``."""
     with np.errstate(invalid="ignore"):
@@ -97,20 +85,85 @@ def backtrace(score: np.ndarray, back: np.ndarray) -> tuple[np.ndarray | None, i
     return path, final, float(best)
 
 
+# Cells of one decoding group: steps x sentences x states kept in memory at once.
+GROUP_CELLS = 4_000_000
+GROUP_SENTENCES = 1024
+
+
+def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.ndarray):
+    """Viterbi for many sentences at once, vectorized over sentences.
+
+    Sentences are sorted by length (longest first) and decoded in groups; at
+    step ``t`` the sentences still running are a prefix of the group, so no
+    work is spent on finished ones.  Returns, per sentence in input order,
+    ``(score, back, path, final, best)`` as in ``viterbi`` and ``backtrace``.
+    """
+    n = log_start.shape[0]
+    lengths = np.array([len(e) for e in emits], dtype=np.int64)
+    order = np.argsort(-lengths, kind="stable")
+    out: list = [None] * len(emits)
+    i = 0
+    while i < len(order):
+        longest = int(lengths[order[i]])
+        size = int(min(GROUP_SENTENCES, max(1, GROUP_CELLS // max(1, longest * n)), len(order) - i))
+        idx = order[i : i + size]
+        i += size
+        lens = lengths[idx]
+        emit = np.full((longest, size, n), -np.inf)
+        for k, j in enumerate(idx):
+            emit[: lens[k], k] = emits[j]
+        score = np.full((longest, size, n), -np.inf)
+        back = np.full((longest, size, n), -1, dtype=np.int32)
+        score[0] = log_start[None, :] + emit[0]
+        running = [int((lens > t).sum()) for t in range(longest)]
+        for t in range(1, longest):
+            a = running[t]
+            cand = score[t - 1, :a, :, None] + log_trans[None, :, :]
+            best = cand.max(axis=1)
+            arg = _first_within(cand, best, axis=1)
+            now = best + emit[t, :a]
+            score[t, :a] = now
+            back[t, :a] = np.where(np.isfinite(now), arg, -1)
+        last = score[lens - 1, np.arange(size)]
+        best_final = last.max(axis=1)
+        possible = np.isfinite(best_final)
+        finals = _first_within(last, best_final, axis=1)
+        path = np.full((longest, size), -1, dtype=np.int64)
+        for t in range(longest - 1, -1, -1):
+            a = running[t]
+            starting = np.nonzero((lens[:a] - 1 == t) & possible[:a])[0]
+            path[t, starting] = finals[starting]
+            if t > 0:
+                live = np.nonzero(possible[:a])[0]
+                path[t - 1, live] = back[t, live, path[t, live]]
+        for k, j in enumerate(idx):
+            L = int(lens[k])
+            ok = bool(possible[k])
+            out[j] = (
+                score[:L, k],
+                back[:L, k],
+                path[:L, k] if ok else None,
+                int(finals[k]) if ok else None,
+                float(best_final[k]) if ok else None,
+            )
+    return out
+
+
 def _sentences(batch: pa.RecordBatch, n_states: int):
-    """Yield ``(seq_id, positions, symbols, null_mask, log_emit)`` per sentence.
+    """``(seq_id, positions, symbols, null_mask, log_emit)`` per sentence of a batch.
 
     Steps arrive sorted by position; repeated positions keep their first row.
     """
     seq_ids = batch.column("seq_id").to_numpy(zero_copy_only=False)
     steps = batch.column("steps")
     offsets = steps.offsets.to_numpy()
-    flat = steps.flatten()
-    pos = flat.field("position").to_numpy(zero_copy_only=False).astype(np.int64)
-    sym_arr = flat.field("symbol")
+    offsets = offsets - offsets[0]
+    pos_arr, sym_arr, emit_arr = steps.flatten().flatten()
+    pos = pos_arr.to_numpy(zero_copy_only=False).astype(np.int64)
     null_sym = sym_arr.is_null().to_numpy(zero_copy_only=False)
     sym = sym_arr.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-    emit = flat.field("log_emit").flatten().to_numpy(zero_copy_only=False).reshape(-1, n_states)
+    emit = emit_arr.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_states)
+    out = []
     for i, sid in enumerate(seq_ids):
         lo, hi = offsets[i], offsets[i + 1]
         if hi <= lo:
@@ -118,28 +171,45 @@ def _sentences(batch: pa.RecordBatch, n_states: int):
         p = pos[lo:hi]
         keep = np.ones(hi - lo, dtype=bool)
         keep[1:] = p[1:] != p[:-1]
-        yield int(sid), p[keep], sym[lo:hi][keep], null_sym[lo:hi][keep], emit[lo:hi][keep]
+        out.append((int(sid), p[keep], sym[lo:hi][keep], null_sym[lo:hi][keep], emit[lo:hi][keep]))
+    return out
+
+
+@dataclass
+class DecodedSentence:
+    """The trellis and best path of one sentence."""
+
+    seq_id: int
+    positions: np.ndarray  # (T,) int
+    symbols: np.ndarray  # (T,) int, -1 where NULL
+    null_symbol: np.ndarray  # (T,) bool
+    unknown: np.ndarray  # (T,) bool: symbol without emission rows
+    score: np.ndarray  # (T, N) log scores, -inf for impossible cells
+    back: np.ndarray  # (T, N) predecessor index, -1 where none
+    path: np.ndarray | None  # (T,) state index, None when impossible
+    final: int | None
+    best: float | None
 
 
-def _decode(sentence, log_start, log_trans) -> tuple[int, Decoded]:
-    sid, p, s, nulls, e = sentence
-    unknown = np.isnan(e).all(axis=1) & ~nulls
-    log_emit = np.where(np.isnan(e), -np.inf, e)
-    score, back = viterbi(log_emit, log_start, log_trans)
-    return sid, Decoded(p, s, nulls, unknown, score, back)
+def _decode_batch(batch: pa.RecordBatch, log_start, log_trans) -> list[DecodedSentence]:
+    sentences = _sentences(batch, len(log_start))
+    emits = [np.where(np.isnan(e), -np.inf, e) for (_, _, _, _, e) in sentences]
+    results = decode_group(emits, log_start, log_trans)
+    decoded = []
+    for (sid, p, s, nulls, e), (score, back, path, final, best) in zip(sentences, results):
+        unknown = np.isnan(e).all(axis=1) & ~nulls
+        decoded.append(DecodedSentence(sid, p, s, nulls, unknown, score, back, path, final, best))
+    return decoded
 
 
 def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.ndarray):
-    n = len(states)
-
     def cells(batches):
         for batch in batches:
             cols = {k: [] for k in ("seq_id", "position", "state", "log_score", "prev_state")}
-            for sentence in _sentences(batch, n):
-                sid, d = _decode(sentence, log_start, log_trans)
+            for d in _decode_batch(batch, log_start, log_trans):
                 t_idx, s_idx = np.nonzero(np.isfinite(d.score))
                 prev = d.back[t_idx, s_idx]
-                cols["seq_id"].append(np.full(len(t_idx), sid, dtype=np.int64))
+                cols["seq_id"].append(np.full(len(t_idx), d.seq_id, dtype=np.int64))
                 cols["position"].append(d.positions[t_idx].astype(np.int32))
                 cols["state"].append(states[s_idx].astype(np.int32))
                 cols["log_score"].append(d.score[t_idx, s_idx])
@@ -149,32 +219,28 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
     def paths(batches):
         for batch in batches:
             cols = {k: [] for k in ("seq_id", "position", "state", "log_prob")}
-            for sentence in _sentences(batch, n):
-                sid, d = _decode(sentence, log_start, log_trans)
-                path, _, best = backtrace(d.score, d.back)
+            for d in _decode_batch(batch, log_start, log_trans):
                 t_len = len(d.positions)
-                cols["seq_id"].append(np.full(t_len, sid, dtype=np.int64))
+                cols["seq_id"].append(np.full(t_len, d.seq_id, dtype=np.int64))
                 cols["position"].append(d.positions.astype(np.int32))
-                if path is None:
+                if d.path is None:
                     cols["state"].append(np.full(t_len, -1, dtype=np.int32))
                     cols["log_prob"].append(np.full(t_len, np.nan))
                 else:
-                    cols["state"].append(states[path].astype(np.int32))
-                    cols["log_prob"].append(np.full(t_len, best))
+                    cols["state"].append(states[d.path].astype(np.int32))
+                    cols["log_prob"].append(np.full(t_len, d.best))
             yield _paths_batch(cols)
 
     def summary(batches):
         for batch in batches:
             out = {k: [] for k in ("seq_id", "n_steps", "final_state", "log_prob", "dead_position", "dead_symbol", "reason")}
-            for sentence in _sentences(batch, n):
-                sid, d = _decode(sentence, log_start, log_trans)
-                _, final, best = backtrace(d.score, d.back)
-                out["seq_id"].append(sid)
+            for d in _decode_batch(batch, log_start, log_trans):
+                out["seq_id"].append(d.seq_id)
                 out["n_steps"].append(len(d.positions))
-                out["final_state"].append(None if final is None else int(states[final]))
-                out["log_prob"].append(best)
+                out["final_state"].append(None if d.final is None else int(states[d.final]))
+                out["log_prob"].append(d.best)
                 dead = np.nonzero(~np.isfinite(d.score).any(axis=1))[0]
-                if final is None and len(dead):
+                if d.final is None and len(dead):
                     t = int(dead[0])
                     out["dead_position"].append(int(d.positions[t]))
                     out["dead_symbol"].append(None if d.null_symbol[t] else int(d.symbols[t]))
@@ -185,24 +251,24 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
                     out["dead_position"].append(None)
                     out["dead_symbol"].append(None)
                     out["reason"].append(None)
-            yield pa.RecordBatch.from_pydict(
-                out,
-                schema=pa.schema(
-                    [
-                        ("seq_id", pa.int64()),
-                        ("n_steps", pa.int32()),
-                        ("final_state", pa.int32()),
-                        ("log_prob", pa.float64()),
-                        ("dead_position", pa.int32()),
-                        ("dead_symbol", pa.int32()),
-                        ("reason", pa.string()),
-                    ]
-                ),
-            )
+            yield pa.RecordBatch.from_pydict(out, schema=_SUMMARY_ARROW)
 
     return {"cells": cells, "paths": paths, "summary": summary}[mode]
 
 
+_SUMMARY_ARROW = pa.schema(
+    [
+        ("seq_id", pa.int64()),
+        ("n_steps", pa.int32()),
+        ("final_state", pa.int32()),
+        ("log_prob", pa.float64()),
+        ("dead_position", pa.int32()),
+        ("dead_symbol", pa.int32()),
+        ("reason", pa.string()),
+    ]
+)
+
+
 def _cat(parts, dtype):
     return np.concatenate(parts) if parts else np.empty(0, dtype=dtype)
 
