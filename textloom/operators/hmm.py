@@ -334,6 +334,7 @@ class HiddenMarkovModel:
         self.log_start = _log(start_p)
         self.log_trans = _log(trans_p)
         self._index = spark.createDataFrame([(int(s), i) for i, s in enumerate(self.states)], "state int, idx int")
+        self._vectors = None
 
     @property
     def n_states(self) -> int:
@@ -361,7 +362,9 @@ class HiddenMarkovModel:
         every state when the symbol is NULL or has no emission rows.
         """
         n = self.n_states
-        vectors = broadcast_if_small(self.emission_vectors())
+        if self._vectors is None:
+            self._vectors = broadcast_if_small(self.emission_vectors().cache())
+        vectors = self._vectors
         obs = observations.select("seq_id", "position", "symbol")
         joined = obs.join(vectors, "symbol", "left").select(
             "seq_id",

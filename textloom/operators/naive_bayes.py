@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions.text import distinct_tokens, non_null_tokens
+from textloom.operators.dedupe import without_copies
 from textloom.operators.joins import broadcast_if_small, require_small
 from textloom.session import join_path
 
@@ -138,7 +139,7 @@ class NaiveBayesModel:
         """
         d = docs.select(F.col(id_col).alias("doc_id"), _tokens(tokens_col, dedupe).alias("tokens"))
         if distinct_ids:
-            d = d.dropDuplicates(["doc_id"])
+            d = without_copies(d, "doc_id")
         occurrences = (
             d.select("doc_id", F.explode("tokens").alias("token"))
             .groupBy("doc_id", "token")

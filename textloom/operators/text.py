@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.functions.text import strip_non_letters, tokenize
+from textloom.operators.dedupe import without_copies
 from textloom.operators.joins import broadcast_if_small
 
 # The lexicon and stop-word list are broadcast up to this many rows.
@@ -27,11 +28,10 @@ MAX_RESOURCE_ROWS = 5_000_000
 def distinct_papers(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:
     """One row per ``source_id`` (repeated rows are copies), keeping ``columns``.
 
-    The rows are hash-partitioned by ``source_id`` and copies removed with a
-    hash aggregation inside each partition: one shuffle, no sort of the text,
-    and the result stays partitioned by paper for the stages that follow.
+    One hash shuffle on ``source_id``, no sort of the text; the result stays
+    partitioned by paper for the stages that follow.
     """
-    return papers.select(*columns).repartition("source_id").distinct()
+    return without_copies(papers.select(*columns), "source_id")
 
 
 def corpus(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import distinct_tokens, tokenize
+from textloom.operators.dedupe import without_copies
 from textloom.operators.naive_bayes import NaiveBayesModel
 from textloom.session import join_path, run_dir
 from textloom.sources.sinks import write_table
@@ -76,7 +77,7 @@ def nb_top_tokens_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's tokens with repeats removed, first occurrences kept."""
-    reviews = _labelled(spark, data_dir).dropDuplicates(["doc_id"])
+    reviews = without_copies(_labelled(spark, data_dir).select("doc_id", "tokens"), "doc_id")
     return reviews.select("doc_id", distinct_tokens("tokens").alias("tokens"))
 
 
@@ -87,6 +88,16 @@ def binary_nb_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial prediction of every distinct new review, without storing tables."""
+    return _model(spark, data_dir).predict(_new(spark, data_dir))
+
+
+def binary_nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary model; a new review's repeated tokens each count."""
+    return _model(spark, data_dir, binary=True).predict(_new(spark, data_dir))
+
+
 def binary_nb_predict_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary model; each token of a new review also counts once."""
     return _model(spark, data_dir, binary=True).predict(_new(spark, data_dir), dedupe=True)
@@ -114,7 +125,7 @@ def holdout_accuracy(labelled: DataFrame, modulus: int = HOLDOUT_MODULUS) -> Dat
     rows = labelled.where(F.col("label").isNotNull())
     held = (F.col("doc_id") % modulus) == 0
     model = NaiveBayesModel.fit(rows.where(~held))
-    test = rows.where(held).dropDuplicates(["doc_id"])
+    test = without_copies(rows.where(held), "doc_id")
     predicted = model.predict(test)
     judged = predicted.join(test.select("doc_id", "label"), "doc_id")
     return judged.agg(
