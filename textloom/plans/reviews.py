@@ -120,14 +120,20 @@ def binary_nb_train_predict_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def holdout_accuracy(labelled: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:
-    """Accuracy on the reviews with ``doc_id % modulus = 0``, trained on the rest."""
+def holdout_predictions(labelled: DataFrame, modulus: int = HOLDOUT_MODULUS, binary: bool = False) -> DataFrame:
+    """``(doc_id, label, predicted)`` for reviews with ``doc_id % modulus = 0``.
+
+    Rows with a NULL label are ignored; the other reviews (every row, copies
+    included) train the model; each held-out review id is scored once.
+    """
     rows = labelled.where(F.col("label").isNotNull())
     held = (F.col("doc_id") % modulus) == 0
-    model = NaiveBayesModel.fit(rows.where(~held))
+    model = NaiveBayesModel.fit(rows.where(~held), binary=binary)
     test = without_copies(rows.where(held), "doc_id")
-    predicted = model.predict(test)
-    judged = predicted.join(test.select("doc_id", "label"), "doc_id")
+    return model.predict(test).join(test.select("doc_id", "label"), "doc_id")
+
+
+def accuracy(judged: DataFrame) -> DataFrame:
     return judged.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
@@ -138,10 +144,26 @@ def holdout_accuracy(labelled: DataFrame, modulus: int = HOLDOUT_MODULUS) -> Dat
     )
 
 
+def holdout_accuracy(labelled: DataFrame, modulus: int = HOLDOUT_MODULUS, binary: bool = False) -> DataFrame:
+    """Accuracy on the reviews with ``doc_id % modulus = 0``, trained on the rest."""
+    return accuracy(holdout_predictions(labelled, modulus, binary))
+
+
 def nb_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_accuracy(_labelled(spark, data_dir))
 
 
+def binary_nb_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the binary model on the same fifth of the reviews."""
+    return holdout_accuracy(_labelled(spark, data_dir), binary=True)
+
+
+def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviews per (true label, predicted label) for the multinomial model."""
+    judged = holdout_predictions(_labelled(spark, data_dir))
+    return judged.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n_reviews"))
+
+
 def language_holdout(documents: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:
     """Predict the language of documents with ``doc_id % modulus = 0``.
 

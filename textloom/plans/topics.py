@@ -66,16 +66,25 @@ def fit_corpus(
     return FittedCorpus(corpus, docs, meta, model)
 
 
+def keep_model(fc: FittedCorpus, out_dir: str) -> None:
+    """Store the fitted stages, the vocabulary and the IDF weights under ``out_dir``."""
+    fc.model.save(join_path(out_dir, "model"))
+    write_table(fc.corpus.idf(), out_dir, "idf_weights")
+
+
 def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weighting: str = "tfidf") -> FittedCorpus:
+    """The topic model of a data folder, fitted once per application and stored on first fit."""
     key = (spark.sparkContext.applicationId, data_dir, k, weighting)
     if key not in _FITTED:
-        _FITTED[key] = fit_corpus(
+        fc = fit_corpus(
             load_table(spark, data_dir, "papers"),
             load_table(spark, data_dir, "lemmas"),
             load_table(spark, data_dir, "stop_words"),
             k=k,
             weighting=weighting,
         )
+        keep_model(fc, run_dir(spark, f"topic_model_{weighting}_{k}"))
+        _FITTED[key] = fc
     return _FITTED[key]
 
 
@@ -169,8 +178,7 @@ def run_topic_model(fc: FittedCorpus, out_dir: str) -> DataFrame:
     assignments = write_table(fc.dominant(), out_dir, "assignments")
     csvio.write_assignments_csv(assignments, join_path(out_dir, "assignments_csv"))
     csvio.write_topics_csv(fc.model.describe(DESCRIBE_TERMS), join_path(out_dir, "topic_terms_csv"))
-    write_table(fc.corpus.idf(), out_dir, "idf_weights")
-    fc.model.save(join_path(out_dir, "model"))
+    keep_model(fc, out_dir)
     return assignments
 
 
