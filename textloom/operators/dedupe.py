@@ -1,11 +1,10 @@
 """Removing copies of rows that share a key.
 
-Tables promise that rows equal in their key are identical copies.  Copies are
-removed by hash-partitioning on the key and a hash aggregation over all
-columns inside each partition: one shuffle, no sort (``dropDuplicates`` on the
-key would keep the other columns with ``first()``, which forces a sort-based
-aggregation for text and array columns).  The result stays partitioned by the
-key for the stages that follow.
+Tables promise that rows equal in their key are identical copies.
+``dropDuplicates`` on the key aggregates partially on every partition before
+the shuffle, so even a key whose copies make up a large share of all rows
+reaches the reducer as at most one row per input partition; the result is
+partitioned by the key, so per-key stages that follow need no new shuffle.
 """
 
 from __future__ import annotations
@@ -14,4 +13,4 @@ from pyspark.sql import DataFrame
 
 
 def without_copies(df: DataFrame, key: str) -> DataFrame:
-    return df.repartition(key).distinct()
+    return df.dropDuplicates([key])

@@ -28,8 +28,9 @@ MAX_RESOURCE_ROWS = 5_000_000
 def distinct_papers(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:
     """One row per ``source_id`` (repeated rows are copies), keeping ``columns``.
 
-    One hash shuffle on ``source_id``, no sort of the text; the result stays
-    partitioned by paper for the stages that follow.
+    Copies are combined on every partition before the one shuffle on
+    ``source_id``; the result stays partitioned by paper for the stages that
+    follow.
     """
     return without_copies(papers.select(*columns), "source_id")
 

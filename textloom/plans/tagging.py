@@ -87,13 +87,13 @@ def impossible_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_sentences(observations: DataFrame, emission: DataFrame) -> DataFrame:
     """Per sentence: rows, steps, position range, gaps, repeats, unusable symbols.
 
-    Observations are partitioned by ``seq_id`` once; the per-step and the
-    per-sentence aggregations both reuse that partitioning.
+    Two aggregations, each combined on every partition before its shuffle:
+    first per ``(seq_id, position)`` step, then per sentence, so one very
+    long sentence is spread over many tasks.
     """
     known = broadcast_if_small(emission.select("symbol").distinct().withColumn("known", F.lit(True)))
     steps = (
         observations.select("seq_id", "position", "symbol")
-        .repartition("seq_id")
         .groupBy("seq_id", "position")
         .agg(F.count(F.lit(1)).alias("n"), F.first("symbol", ignorenulls=False).alias("symbol"))
         .join(known, "symbol", "left")
