@@ -167,3 +167,41 @@ def test_group_decoder_matches_single_sentence_decoder(seed):
         assert (path is None) == (p1 is None)
         if p1 is not None:
             assert list(path) == list(p1) and final == f1 and best == best1
+
+
+def random_model(spark, rng, n, n_symbols, long_steps, chunk):
+    start = rng.random(n)
+    start[0] = 0.0
+    trans = rng.random((n, n))
+    trans[rng.random((n, n)) < 0.25] = 0.0
+    emit = {s: {o: float(rng.random()) for o in range(n_symbols) if rng.random() > 0.2} for s in range(n)}
+    return HiddenMarkovModel(
+        spark.createDataFrame([(i, float(p)) for i, p in enumerate(start)], "state int, prob double"),
+        spark.createDataFrame([(i, j, float(trans[i][j])) for i in range(n) for j in range(n)], "from_state int, to_state int, prob double"),
+        spark.createDataFrame([(s, o, p) for s, d in emit.items() for o, p in d.items()], "state int, symbol int, prob double"),
+        long_sentence_steps=long_steps,
+        chunk_positions=chunk,
+    )
+
+
+def test_chunked_decoding_equals_whole_sentence_decoding(spark):
+    from tests.frames import assert_same_rows
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for sid, length in enumerate([3, 40, 75, 120, 9]):
+        start = int(rng.integers(0, 3))
+        for t in range(length):
+            if rng.random() < 0.05:
+                continue
+            symbol = None if rng.random() < 0.01 else int(rng.integers(0, 6))
+            rows.append((sid, start + t, symbol))
+            if rng.random() < 0.05:
+                rows.append((sid, start + t, symbol))
+    rows.append((99, 0, 2))
+    rows.extend((98, t, 500 if t == 37 else t % 6) for t in range(60))
+    observations = obs(spark, rows)
+    whole = random_model(spark, np.random.default_rng(5), 4, 6, 10_000, 1_000)
+    chunked = random_model(spark, np.random.default_rng(5), 4, 6, 30, 7)
+    for mode in ("trellis", "summary", "decode"):
+        assert_same_rows(getattr(chunked, mode)(observations), getattr(whole, mode)(observations).toPandas())

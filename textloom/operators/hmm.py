@@ -33,9 +33,17 @@ from textloom.operators.joins import broadcast_if_small, require_small
 # Largest number of hidden states; start and transition go to every task.
 MAX_STATES = 2048
 
+# Ids of long sentences are broadcast up to this many.
+MAX_LONG_BROADCAST = 1_000_000
+
 # Relative distance under which two path scores count as equal.
 TIE_TOLERANCE = 1e-12
 
+# Sentences with more rows than this are decoded in chunks of CHUNK_POSITIONS
+# positions (see ``textloom.operators.long_sentences``).
+LONG_SENTENCE_STEPS = 250_000
+CHUNK_POSITIONS = 50_000
+
 CELL_SCHEMA = "seq_id bigint, position int, state int, log_score double, prev_state int"
 PATH_SCHEMA = "seq_id bigint, position int, state int, log_prob double"
 SUMMARY_SCHEMA = (
@@ -309,7 +317,16 @@ def _log(p: np.ndarray) -> np.ndarray:
 class HiddenMarkovModel:
     """A tagging model given as three probability tables."""
 
-    def __init__(self, start: DataFrame, transition: DataFrame, emission: DataFrame):
+    def __init__(
+        self,
+        start: DataFrame,
+        transition: DataFrame,
+        emission: DataFrame,
+        long_sentence_steps: int = LONG_SENTENCE_STEPS,
+        chunk_positions: int = CHUNK_POSITIONS,
+    ):
+        self.long_sentence_steps = long_sentence_steps
+        self.chunk_positions = chunk_positions
         self.start = start
         self.transition = transition
         self.emission = emission
@@ -355,6 +372,16 @@ class HiddenMarkovModel:
         )
         return per_symbol.select("symbol", dense.alias("log_emit"))
 
+    def vectors(self) -> DataFrame:
+        """The emission vectors, cached, broadcast when within bound."""
+        if self._vectors is None:
+            self._vectors = broadcast_if_small(self.emission_vectors().cache())
+        return self._vectors
+
+    def index_table(self) -> DataFrame:
+        """``(state, idx)``: every state with its position in the state order."""
+        return self._index
+
     def sentences(self, observations: DataFrame) -> DataFrame:
         """``(seq_id, steps)``: each sentence's steps sorted by position.
 
@@ -362,9 +389,7 @@ class HiddenMarkovModel:
         every state when the symbol is NULL or has no emission rows.
         """
         n = self.n_states
-        if self._vectors is None:
-            self._vectors = broadcast_if_small(self.emission_vectors().cache())
-        vectors = self._vectors
+        vectors = self.vectors()
         obs = observations.select("seq_id", "position", "symbol")
         joined = obs.join(vectors, "symbol", "left").select(
             "seq_id",
@@ -377,8 +402,28 @@ class HiddenMarkovModel:
         )
 
     def _run(self, observations: DataFrame, mode: str, schema: str) -> DataFrame:
+        """Decode short sentences whole and long ones in chunks.
+
+        A per-sentence row count (combined on every partition) finds the
+        sentences above ``long_sentence_steps``; those go to the chunked
+        decoder so that no task holds one huge sentence.
+        """
+        from textloom.operators.long_sentences import ChunkedDecoder
+
+        obs = observations.select("seq_id", "position", "symbol")
+        sizes = obs.groupBy("seq_id").agg(F.count(F.lit(1)).alias("n"))
+        long_ids = sizes.where(F.col("n") > self.long_sentence_steps).select("seq_id")
+        n_long = long_ids.count()
         fn = _kernel(mode, self.log_start, self.log_trans, self.states)
-        return self.sentences(observations).mapInArrow(fn, schema)
+        if n_long == 0:
+            return self.sentences(obs).mapInArrow(fn, schema)
+        side = F.broadcast(long_ids) if n_long <= MAX_LONG_BROADCAST else long_ids
+        short = self.sentences(obs.join(side, "seq_id", "left_anti")).mapInArrow(fn, schema)
+        chunked = ChunkedDecoder(self, self.chunk_positions)
+        long_part = {"cells": chunked.trellis, "paths": chunked.decode, "summary": chunked.summary}[mode](
+            obs.join(side, "seq_id", "left_semi")
+        )
+        return short.unionByName(long_part)
 
     def trellis(self, observations: DataFrame) -> DataFrame:
         """Every finite cell: ``(seq_id, position, state, log_score, prev_state)``.
