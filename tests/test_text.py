@@ -28,3 +28,17 @@ def test_stages_on_example(spark):
 def test_repeated_paper_rows_are_one_paper(spark):
     papers = spark.createDataFrame([(1, "alpha beta"), (1, "alpha beta"), (2, "gamma")], "source_id bigint, full_text string")
     assert tx.distinct_papers(papers).count() == 2
+
+
+def test_vocabulary_cut_keeps_ties_by_term(spark):
+    from pyspark.sql import functions as F
+
+    from textloom.operators.features import vocabulary
+
+    # Counts: a=5, b=3, c=3, d=3, e=1; a cut of 3 keeps a, then b and c by term order.
+    tokens = ["a"] * 5 + ["b", "c", "d"] * 3 + ["e"]
+    rows = spark.createDataFrame([(1, t) for t in tokens], "source_id bigint, token string").repartition(4)
+    got = [(r["term_index"], r["term"], r["n"]) for r in vocabulary(rows, 3).orderBy("term_index").collect()]
+    assert got == [(0, "a", 5), (1, "b", 3), (2, "c", 3)]
+    assert vocabulary(rows, 10).count() == 5
+    assert vocabulary(rows.where(F.lit(False)), 10).count() == 0

@@ -17,13 +17,25 @@ VOCABULARY_SIZE = 50_000
 def vocabulary(rows: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """``(term_index, term, n)``: the ``size`` most frequent terms, ties by term.
 
-    Counting is a partial aggregation per term; the cut is a top-``size``
-    selection, and the index is numbered over the at most ``size`` kept rows.
+    Terms are counted with a partial aggregation.  Before the ordered cut, a
+    histogram of the counts (one row per distinct count value) gives the
+    count of the ``size``-th term, and only terms at least that frequent are
+    kept, so the final top-``size`` selection sees about ``size`` rows
+    instead of ``size`` rows from every partition.
     """
     counts = rows.where(F.col("token").isNotNull()).groupBy(F.col("token").alias("term")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    top = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(size)
+    histogram = counts.groupBy("n").agg(F.count(F.lit(1)).alias("terms"))
+    at_least = F.sum("terms").over(Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    cut = (
+        histogram.withColumn("at_least", at_least)
+        .agg(
+            F.coalesce(F.max(F.when(F.col("at_least") >= size, F.col("n"))), F.min("n"), F.lit(0)).alias("cut")
+        )
+    )
+    candidates = counts.crossJoin(F.broadcast(cut)).where(F.col("n") >= F.col("cut")).drop("cut")
+    top = candidates.orderBy(F.col("n").desc(), F.col("term").asc()).limit(size)
     w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
     return top.select((F.row_number().over(w) - 1).cast("int").alias("term_index"), "term", "n")
 

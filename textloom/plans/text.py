@@ -3,7 +3,7 @@
 The corpus is the set of papers with a non-NULL ``full_text``, one row per
 ``source_id``.  Stage queries (tokenize, lemmatize, normalize, remove stop
 words) return one token array per distinct paper; feature queries work on the
-prepared long form and the capped vocabulary.
+prepared token arrays and the capped vocabulary.
 """
 
 from __future__ import annotations
