@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textloom.operators import cleaning
 from textloom.operators import text as tx
 from textloom.operators.hmm import PATH_SCHEMA, HiddenMarkovModel
+from textloom.operators.joins import broadcast_if_small
 from textloom.operators.naive_bayes import NaiveBayesModel
 from textloom.plans import oracle_statement
 from textloom.plans.corpus import TOP_INSTITUTIONS
@@ -81,14 +82,26 @@ def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _append_new(path: str, key: str, transform):
-    """Append ``transform(batch)`` for batch rows whose ``key`` is not yet stored."""
+    """Append ``transform(batch)`` for batch rows whose ``key`` is not yet stored.
+
+    The stored keys are first narrowed to those of the batch (a semi join
+    against the batch's keys, broadcast when within bound), so the anti join
+    that drops already-stored rows only meets the batch's own keys.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates([key])
-        if _exists(spark, path):
-            fresh = fresh.join(spark.read.parquet(path).select(key), key, "left_anti")
-        transform(fresh).write.mode("append").parquet(path)
+        fresh = batch.dropDuplicates([key]).persist()
+        try:
+            if _exists(spark, path):
+                keys = broadcast_if_small(fresh.select(key))
+                seen = spark.read.parquet(path).select(key).join(keys, key, "left_semi")
+                fresh_rows = fresh.join(seen, key, "left_anti")
+            else:
+                fresh_rows = fresh
+            transform(fresh_rows).write.mode("append").parquet(path)
+        finally:
+            fresh.unpersist()
 
     return write
 
