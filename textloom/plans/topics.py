@@ -40,6 +40,7 @@ class FittedCorpus:
         self.docs = docs
         self.meta = meta
         self.model = model
+        self.stored_at: str | None = None
 
     def mixtures(self) -> DataFrame:
         return self.model.transform(self.docs)
@@ -67,9 +68,18 @@ def fit_corpus(
 
 
 def keep_model(fc: FittedCorpus, out_dir: str) -> None:
-    """Store the fitted stages, the vocabulary and the IDF weights under ``out_dir``."""
-    fc.model.save(join_path(out_dir, "model"))
-    write_table(fc.corpus.idf(), out_dir, "idf_weights")
+    """Store the fitted stages, the vocabulary and the IDF weights under ``out_dir``.
+
+    A model stored once is not written again: later outputs get a one-row
+    ``model_location`` table naming the folder that holds it.
+    """
+    if fc.stored_at is None:
+        fc.model.save(join_path(out_dir, "model"))
+        write_table(fc.corpus.idf(), out_dir, "idf_weights")
+        fc.stored_at = out_dir
+    elif fc.stored_at != out_dir:
+        spark = fc.docs.sparkSession
+        write_table(spark.createDataFrame([(fc.stored_at,)], "folder string"), out_dir, "model_location")
 
 
 def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weighting: str = "tfidf") -> FittedCorpus:
@@ -172,7 +182,8 @@ def run_topic_model(fc: FittedCorpus, out_dir: str) -> DataFrame:
     * ``assignments_csv``: headerless CSV of ``(year, title, topic)``; the
       write fails if the folder already exists.
     * ``topic_terms_csv``: headed CSV of the 50 heaviest terms per topic.
-    * ``vocabulary``, ``idf_weights`` and ``model``: kept for reuse.
+    * ``vocabulary``, ``idf_weights`` and ``model``: kept for reuse (or
+      ``model_location`` when this fit was already stored).
     * ``assignments``: ``(source_id, year, title, topic)``, returned.
     """
     assignments = write_table(fc.dominant(), out_dir, "assignments")
