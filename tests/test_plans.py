@@ -41,3 +41,10 @@ def test_scoring_broadcasts_a_small_model(spark, sf001):
     plan = executed_plan(model.scores(new))
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<doc_id:bigint,tokens:array<string>>" in physical(model.scores(new))
+
+
+def test_catalog_names_every_plan_query():
+    from textloom import catalog
+
+    assert len(catalog.QUERIES) == len(catalog.BATCH) + len(catalog.STREAMS)
+    assert all(callable(f) for f in catalog.QUERIES.values())
