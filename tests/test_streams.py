@@ -66,10 +66,10 @@ def test_classification_drops_resent_reviews_across_restarts(spark, sf001, tmp_p
 def test_tag_decode_holds_sentences_split_across_batches(spark, sf001, tmp_path):
     obs = spark.read.parquet(os.path.join(sf001, "observations.parquet"))
     model = tagging.model_from_folder(spark, sf001)
-    src, staged, out, cp = (str(tmp_path / n) for n in ("src", "staged", "out", "cp"))
+    src, out, cp = (str(tmp_path / n) for n in ("src", "out", "cp"))
     for write_part in _arrive(obs, src, 3):
         write_part()
-        jobs.run_tag_decode(spark.readStream.schema(obs.schema).parquet(src), model, staged, out, cp)
+        jobs.run_tag_decode(spark.readStream.schema(obs.schema).parquet(src), model, out, cp)
     got = jobs.decoded_sentences(spark, out)
     want = duck(sf001).execute(jobs.oracle_sql()["tag_decode_stream"]).fetchdf()
     assert_same_rows(got, want)

@@ -12,6 +12,8 @@ result table through ``foreachBatch``:
 * Per-row jobs (prepared tokens, classifications) append only rows whose key
   is not yet in the output table, so a batch replayed after a failure adds
   nothing twice.
+* Sentence decoding keeps each sentence's steps in the state store and
+  appends a new version of a sentence's path whenever rows for it arrive.
 
 A restart with the same checkpoint and output folders resumes where the last
 run stopped.  ``run_*`` functions take streaming DataFrames and folders; the
@@ -23,13 +25,17 @@ from __future__ import annotations
 
 from importlib import resources
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from textloom.operators import cleaning
 from textloom.operators import text as tx
-from textloom.operators.hmm import PATH_SCHEMA, HiddenMarkovModel
+from textloom.operators.hmm import PATH_SCHEMA, HiddenMarkovModel, decode_group
 from textloom.operators.joins import broadcast_if_small
 from textloom.operators.naive_bayes import NaiveBayesModel
 from textloom.plans import oracle_statement
@@ -260,31 +266,69 @@ def predicted_class_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sentence decoding -------------------------------------------------------------------
 
-STAGED_SCHEMA = "seq_id bigint, position int, symbol int, batch_id bigint"
 DECODED_SCHEMA = PATH_SCHEMA + ", batch_id bigint"
-
-
-def run_tag_decode(observations: DataFrame, model: HiddenMarkovModel, staged_path: str, out_path: str, checkpoint: str) -> None:
-    """Decode sentences whose rows arrive over several batches.
-
-    Arriving rows are staged; every batch re-decodes the sentences it
-    touched from all their staged rows and appends the result as a new
-    version.  Partial sentences are held in the staged table until more rows
-    arrive; the newest version of a sentence covers every row read so far.
+_SENTENCE_STATE = "positions array<int>, symbols array<int>, known array<boolean>, emits array<double>"
+
+
+def _sentence_updater(model: HiddenMarkovModel):
+    """State function: keep a sentence's steps, decode it whenever rows arrive."""
+    log_start, log_trans, states, n = model.log_start, model.log_trans, model.states, model.n_states
+
+    def update(key, frames, state):
+        if state.exists:
+            pos, sym, known, emits = state.get
+            pos, sym, known = list(pos), list(sym), list(known)
+            emits = list(emits)
+        else:
+            pos, sym, known, emits = [], [], [], []
+        for pdf in frames:
+            pos.extend(int(p) for p in pdf["position"])
+            nulls = pdf["symbol"].isna()
+            sym.extend(-1 if z else int(v) for v, z in zip(pdf["symbol"], nulls))
+            known.extend(not z for z in nulls)
+            for vec in pdf["log_emit"]:
+                emits.extend(float(x) for x in vec)
+        state.update((pos, sym, known, emits))
+        p = np.asarray(pos, dtype=np.int64)
+        e = np.asarray(emits, dtype=np.float64).reshape(-1, n)
+        order = np.argsort(p, kind="stable")
+        p, e = p[order], e[order]
+        keep = np.ones(len(p), dtype=bool)
+        keep[1:] = p[1:] != p[:-1]
+        p, e = p[keep], np.where(np.isnan(e[keep]), -np.inf, e[keep])
+        (_, _, path, _, best), = decode_group([e], log_start, log_trans)
+        yield pd.DataFrame(
+            {
+                "seq_id": np.full(len(p), key[0], dtype=np.int64),
+                "position": p.astype(np.int32),
+                "state": pd.array(states[path].astype(np.int32) if path is not None else [None] * len(p), dtype="Int32"),
+                "log_prob": np.full(len(p), best if best is not None else np.nan),
+            }
+        )
+
+    return update
+
+
+def run_tag_decode(observations: DataFrame, model: HiddenMarkovModel, out_path: str, checkpoint: str) -> None:
+    """Decode sentences whose rows arrive over several batches, interleaved.
+
+    Each sentence's steps are held in the streaming state store, keyed by
+    ``seq_id``, until more rows arrive; a batch re-decodes only the sentences
+    it touched and appends their paths as a new version, so the newest
+    version of a sentence covers every row read so far.  State and progress
+    live in the checkpoint, so a restart neither loses nor repeats rows.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("seq_id", "position", "symbol").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("append").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        touched = rows.select("seq_id").distinct()
-        sentences = staged.join(touched, "seq_id", "left_semi")
-        decoded = model.decode(sentences.drop("batch_id")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        decoded.write.mode("append").parquet(out_path)
-
-    stream = observations.select("seq_id", "position", "symbol")
-    _run(_start(stream.writeStream.foreachBatch(write), checkpoint))
+    n = model.n_states
+    rows = observations.select("seq_id", "position", "symbol").join(model.vectors(), "symbol", "left").select(
+        "seq_id",
+        "position",
+        "symbol",
+        F.coalesce(F.col("log_emit"), F.array_repeat(F.lit(float("nan")), n)).alias("log_emit"),
+    )
+    decoded = rows.groupBy("seq_id").applyInPandasWithState(
+        _sentence_updater(model), PATH_SCHEMA, _SENTENCE_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    _run(_start(decoded.writeStream.outputMode("update").foreachBatch(_append_versions(out_path)), checkpoint))
 
 
 def decoded_sentences(spark: SparkSession, out_path: str) -> DataFrame:
@@ -301,7 +345,6 @@ def tag_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_tag_decode(
         stream_table(spark, data_dir, "observations"),
         model_from_folder(spark, data_dir),
-        join_path(run, "staged_rows"),
         out,
         join_path(run, "checkpoint"),
     )
