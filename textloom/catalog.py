@@ -19,6 +19,7 @@ BATCH = {
     "topic_assignments_export": topics.topic_assignments_export,
     "topic_terms_export": topics.topic_terms_export,
     "language_holdout_nb": reviews.language_holdout_nb,
+    "language_holdout_accuracy": reviews.language_holdout_accuracy,
     "nb_class_priors": reviews.nb_class_priors,
     "nb_vocabulary": reviews.nb_vocabulary,
     "nb_class_word_counts": reviews.nb_class_word_counts,

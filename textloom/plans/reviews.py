@@ -178,3 +178,10 @@ def language_holdout(documents: DataFrame, modulus: int = HOLDOUT_MODULUS) -> Da
 
 def language_holdout_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_holdout(load_table(spark, data_dir, "documents"))
+
+
+def language_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the language classifier on its held-out documents with a known language."""
+    documents = load_table(spark, data_dir, "documents")
+    truth = documents.where(F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("label"))
+    return accuracy(language_holdout(documents).join(truth, "doc_id"))
