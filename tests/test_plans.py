@@ -48,3 +48,14 @@ def test_catalog_names_every_plan_query():
 
     assert len(catalog.QUERIES) == len(catalog.BATCH) + len(catalog.STREAMS)
     assert all(callable(f) for f in catalog.QUERIES.values())
+
+
+def test_large_side_tables_are_not_broadcast(spark):
+    from textloom.operators.joins import broadcast_if_small, estimated_width
+
+    wide = spark.range(5000).selectExpr("id", "repeat('x', 10) AS s")
+    width = estimated_width(wide.schema)
+    small = broadcast_if_small(wide, max_bytes=width * 5000)
+    large = broadcast_if_small(wide, max_bytes=width * 4999)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
