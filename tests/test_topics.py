@@ -137,3 +137,10 @@ def test_topic_count_search_reports_every_count(spark, data_dir):
     rows = topics.topic_count_search(spark, data_dir).collect()
     assert [r["k"] for r in rows] == list(topics.SEARCH_TOPIC_COUNTS)
     assert all(math.isfinite(r["train_log_perplexity"]) for r in rows)
+
+
+def test_stored_idf_weights_equal_the_table_form(spark, data_dir):
+    from tests.frames import assert_same_rows
+
+    fc = topics.fitted(spark, data_dir)
+    assert_same_rows(fc.model.idf_weights(), fc.corpus.idf().toPandas())

@@ -99,6 +99,14 @@ class TopicModel:
             return counted.select("source_id", F.col("tf").alias("features"))
         return self.idf.transform(counted).select("source_id", F.col("tfidf").alias("features"))
 
+    def idf_weights(self) -> DataFrame:
+        """``(term_index, df, idf)`` of the fitted IDF stage (one row per vocabulary term)."""
+        if self.idf is None:
+            raise ValueError("the model was fitted on raw counts and has no IDF stage")
+        spark = self.vocabulary.sparkSession
+        rows = [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(self.idf.docFreq, self.idf.idf.toArray()))]
+        return spark.createDataFrame(rows, "term_index int, df bigint, idf double")
+
     def transform(self, docs: DataFrame) -> DataFrame:
         """``(source_id, mixture)``: each document's weights over the k topics."""
         dist = self.lda.transform(self.features(docs))

@@ -26,14 +26,25 @@ SKETCH_RSD = 0.01
 class PreparedCorpus:
     """Prepared tokens of a corpus with its vocabulary and weights.
 
-    The prepared token arrays (one row per paper) are cached, because the
-    vocabulary, the term frequencies, the document count and the topic
-    features each read them; the arrays are far smaller than the raw text.
+    The prepared token arrays (one row per paper) are read several times: by
+    the vocabulary, the term frequencies, the document count and the topic
+    features; they are far smaller than the raw text.  With ``store_dir`` they
+    are written once as table ``prepared_tokens`` in that (shared) folder and
+    read back, which cuts the lineage so a lost executor never re-runs the
+    text preparation; without it they are cached.
     """
 
-    def __init__(self, papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame, vocab_size: int = feat.VOCABULARY_SIZE):
+    def __init__(
+        self,
+        papers: DataFrame,
+        lemmas: DataFrame,
+        stop_words: DataFrame,
+        vocab_size: int = feat.VOCABULARY_SIZE,
+        store_dir: str | None = None,
+    ):
         self.docs = tx.corpus(papers)
-        self.prepared = tx.regroup(tx.prepared_rows(self.docs, lemmas, stop_words)).cache()
+        prepared = tx.regroup(tx.prepared_rows(self.docs, lemmas, stop_words))
+        self.prepared = write_table(prepared, store_dir, "prepared_tokens") if store_dir else prepared.cache()
         self.vocab_size = vocab_size
         self._vocab = None
         self._tf = None

@@ -57,11 +57,15 @@ def fit_corpus(
     stop_words: DataFrame,
     k: int = DEFAULT_TOPICS,
     weighting: str = "tfidf",
+    store_dir: str | None = None,
     **lda_options,
 ) -> FittedCorpus:
-    """Prepare the corpus and fit a topic model on it."""
-    corpus = PreparedCorpus(papers, lemmas, stop_words)
-    docs = corpus.tokens().cache()
+    """Prepare the corpus and fit a topic model on it.
+
+    With ``store_dir`` the prepared tokens are kept as a table there.
+    """
+    corpus = PreparedCorpus(papers, lemmas, stop_words, store_dir=store_dir)
+    docs = corpus.tokens()
     meta = tx.corpus(papers, ("source_id", "year", "title"))
     model = TopicModel.fit(docs, corpus.vocabulary(), k=k, weighting=weighting, **lda_options)
     return FittedCorpus(corpus, docs, meta, model)
@@ -75,7 +79,8 @@ def keep_model(fc: FittedCorpus, out_dir: str) -> None:
     """
     if fc.stored_at is None:
         fc.model.save(join_path(out_dir, "model"))
-        write_table(fc.corpus.idf(), out_dir, "idf_weights")
+        weights = fc.model.idf_weights() if fc.model.idf is not None else fc.corpus.idf()
+        write_table(weights, out_dir, "idf_weights")
         fc.stored_at = out_dir
     elif fc.stored_at != out_dir:
         spark = fc.docs.sparkSession
@@ -86,14 +91,16 @@ def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weightin
     """The topic model of a data folder, fitted once per application and stored on first fit."""
     key = (spark.sparkContext.applicationId, data_dir, k, weighting)
     if key not in _FITTED:
+        out_dir = run_dir(spark, f"topic_model_{weighting}_{k}")
         fc = fit_corpus(
             load_table(spark, data_dir, "papers"),
             load_table(spark, data_dir, "lemmas"),
             load_table(spark, data_dir, "stop_words"),
             k=k,
             weighting=weighting,
+            store_dir=out_dir,
         )
-        keep_model(fc, run_dir(spark, f"topic_model_{weighting}_{k}"))
+        keep_model(fc, out_dir)
         _FITTED[key] = fc
     return _FITTED[key]
 
@@ -153,8 +160,8 @@ def topic_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = load_table(spark, data_dir, "papers")
     lemmas = load_table(spark, data_dir, "lemmas")
     stops = load_table(spark, data_dir, "stop_words")
-    corpus = PreparedCorpus(papers, lemmas, stops)
-    docs = corpus.tokens().withColumn("held_out", F.pmod(F.xxhash64("source_id"), F.lit(5)) == 0).cache()
+    corpus = PreparedCorpus(papers, lemmas, stops, store_dir=run_dir(spark, "topic_count_search"))
+    docs = corpus.tokens().withColumn("held_out", F.pmod(F.xxhash64("source_id"), F.lit(5)) == 0)
     train, test = docs.where(~F.col("held_out")), docs.where(F.col("held_out"))
     rows = []
     for k in SEARCH_TOPIC_COUNTS:
@@ -170,7 +177,6 @@ def topic_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
                 float(model.lda.logPerplexity(test_features)) if has_test else None,
             )
         )
-    docs.unpersist()
     return spark.createDataFrame(
         rows, "k int, train_log_likelihood double, train_log_perplexity double, holdout_log_perplexity double"
     )
