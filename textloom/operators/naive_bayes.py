@@ -104,21 +104,28 @@ class NaiveBayesModel:
         """``(token, label, loglik)`` for every vocabulary token and every class.
 
         One shuffle on token gathers each token's per-class counts into a
-        small map (at most one entry per class); the class table, bounded by
-        ``MAX_CLASSES``, is broadcast and expanded per token.
+        small map (at most one entry per class); the classes, bounded by
+        ``MAX_CLASSES``, travel as one broadcast row and are expanded per token.
         """
         by_token = self.counts.groupBy("token").agg(
             F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_class")
         )
-        classes = F.broadcast(self.classes.select("label", "denominator"))
-        return by_token.crossJoin(classes).select(
+        per_class = by_token.crossJoin(self._class_list("label", "denominator")).select(
+            "token", "by_class", F.explode("classes").alias("c")
+        )
+        return per_class.select(
             "token",
-            "label",
+            F.col("c.label").alias("label"),
             F.log(
-                (F.coalesce(F.try_element_at(F.col("by_class"), F.col("label")), F.lit(0)) + 1) / F.col("denominator")
+                (F.coalesce(F.try_element_at(F.col("by_class"), F.col("c.label")), F.lit(0)) + 1)
+                / F.col("c.denominator")
             ).alias("loglik"),
         )
 
+    def _class_list(self, *columns: str) -> DataFrame:
+        """One broadcast row holding every class (at most ``MAX_CLASSES``) as an array."""
+        return F.broadcast(self.classes.agg(F.collect_list(F.struct(*columns)).alias("classes")))
+
     # -- scoring ------------------------------------------------------------------
 
     def scores(
@@ -149,8 +156,11 @@ class NaiveBayesModel:
         contributions = occurrences.join(loglik, "token").select(
             "doc_id", "label", (F.col("k") * F.col("loglik")).alias("value")
         )
-        priors = d.select("doc_id").crossJoin(
-            F.broadcast(self.classes.select("label", F.col("log_prior").alias("value")))
+        priors = (
+            d.select("doc_id")
+            .crossJoin(self._class_list("label", "log_prior"))
+            .select("doc_id", F.explode("classes").alias("c"))
+            .select("doc_id", F.col("c.label").alias("label"), F.col("c.log_prior").alias("value"))
         )
         return (
             priors.unionByName(contributions)
