@@ -62,7 +62,7 @@ def idf_weights(tf: DataFrame, docs: DataFrame) -> DataFrame:
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     df = tf.groupBy("term_index").agg(F.count(F.lit(1)).alias("df"))
-    return df.crossJoin(n_docs).select(
+    return df.crossJoin(F.broadcast(n_docs)).select(
         "term_index",
         "df",
         F.log((F.col("n_docs") + 1) / (F.col("df") + 1)).alias("idf"),

@@ -78,8 +78,8 @@ class NaiveBayesModel:
         vocab_size = counts.agg(F.count_distinct("token").cast("bigint").alias("vocab_size"))
         classes = (
             docs.join(n_tokens, "label", "left")
-            .crossJoin(total)
-            .crossJoin(vocab_size)
+            .crossJoin(F.broadcast(total))
+            .crossJoin(F.broadcast(vocab_size))
             .select(
                 "label",
                 "n_docs",
