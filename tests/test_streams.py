@@ -44,7 +44,7 @@ def test_papers_per_year_resumes_without_double_counting(spark, sf001, tmp_path)
         write_part()
         jobs.run_papers_per_year(spark.readStream.schema(schema).parquet(src), out, cp)
     want = duck(sf001).execute("SELECT year, count(*)::BIGINT AS num_papers FROM papers WHERE NOT (full_text IS NULL OR full_text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')) AND year IS NOT NULL GROUP BY 1").fetchdf()
-    assert_same_rows(spark.read.parquet(out), want)
+    assert_same_rows(jobs.latest_snapshot(spark, out, jobs.YEAR_COUNTS_SCHEMA), want)
 
 
 def test_classification_drops_resent_reviews_across_restarts(spark, sf001, tmp_path):

@@ -6,9 +6,9 @@ result table through ``foreachBatch``:
 
 * Aggregations keep their running state in the streaming state store.
   Small key spaces (years, days x classes, institutions) are written in
-  complete mode, replacing the table each batch; the token counts are
-  written in update mode as versioned rows, so a batch only writes the keys
-  it changed.
+  complete mode, each batch appending a snapshot of the whole result; the
+  token counts are written in update mode as versioned rows, so a batch only
+  writes the keys it changed.  Output tables are only ever appended to.
 * Per-row jobs (prepared tokens, classifications) append only rows whose key
   is not yet in the output table, so a batch replayed after a failure adds
   nothing twice.
@@ -67,13 +67,30 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _replace(path: str):
+def _append_snapshot(path: str):
+    """Append the batch's complete result, tagged with its batch id.
+
+    Nothing already stored is rewritten or removed; readers take the newest
+    snapshot (``latest_snapshot``).  A batch replayed after a failure writes
+    the same snapshot again under the same id.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the newest snapshot in a table written by ``_append_snapshot``."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    snapshots = spark.read.parquet(path)
+    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    rows = snapshots.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    return rows.distinct()
+
+
 def _append_versions(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
@@ -124,14 +141,14 @@ def run_papers_per_year(papers: DataFrame, out_path: str, checkpoint: str) -> No
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("num_papers"))
     )
-    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_replace(out_path)), checkpoint))
+    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(out_path)), checkpoint))
 
 
 def papers_per_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "papers_per_year_stream")
     out = join_path(run, "papers_per_year")
     run_papers_per_year(stream_table(spark, data_dir, "papers"), out, join_path(run, "checkpoint"))
-    return read_or_empty(spark, out, YEAR_COUNTS_SCHEMA)
+    return latest_snapshot(spark, out, YEAR_COUNTS_SCHEMA)
 
 
 # -- institutions ------------------------------------------------------------------
@@ -142,14 +159,14 @@ INSTITUTION_COUNTS_SCHEMA = "institution string, num_papers bigint"
 def run_institution_counts(authors: DataFrame, out_path: str, checkpoint: str) -> None:
     """Keep the authorship-row count of every institution (not only the top)."""
     counts = cleaning.clean_authors(authors).groupBy("institution").agg(F.count(F.lit(1)).alias("num_papers"))
-    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_replace(out_path)), checkpoint))
+    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(out_path)), checkpoint))
 
 
 def top_institutions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "top_institutions_stream")
     out = join_path(run, "institution_counts")
     run_institution_counts(stream_table(spark, data_dir, "authors"), out, join_path(run, "checkpoint"))
-    counts = read_or_empty(spark, out, INSTITUTION_COUNTS_SCHEMA)
+    counts = latest_snapshot(spark, out, INSTITUTION_COUNTS_SCHEMA)
     top = counts.orderBy(F.col("num_papers").desc(), F.col("institution").asc()).limit(TOP_INSTITUTIONS)
     return top.select("institution", "num_papers")
 
@@ -240,7 +257,7 @@ def run_day_counts(predictions: DataFrame, out_path: str, checkpoint: str) -> No
         predictions.groupBy(F.to_date("received_at").alias("day"), "predicted")
         .agg(F.count(F.lit(1)).alias("n_reviews"))
     )
-    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_replace(out_path)), checkpoint))
+    _run(_start(counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(out_path)), checkpoint))
 
 
 def _classify_folder(spark: SparkSession, data_dir: str, run: str) -> str:
@@ -261,7 +278,7 @@ def predicted_class_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     out = join_path(run, "day_counts")
     stream = spark.readStream.schema(PREDICTIONS_SCHEMA).parquet(predictions)
     run_day_counts(stream, out, join_path(run, "day_checkpoint"))
-    return read_or_empty(spark, out, DAY_COUNTS_SCHEMA)
+    return latest_snapshot(spark, out, DAY_COUNTS_SCHEMA)
 
 
 # -- sentence decoding -------------------------------------------------------------------
