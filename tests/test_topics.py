@@ -11,9 +11,9 @@ from textloom.sources import csv as csvio
 from tests.frames import duck
 
 
-@pytest.fixture(scope="module")
-def data_dir(sf001):
-    return sf001
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def corpus_size(data_dir):
