@@ -59,3 +59,13 @@ def test_large_side_tables_are_not_broadcast(spark):
     large = broadcast_if_small(wide, max_bytes=width * 4999)
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_sentences_shuffle_raw_rows_once(spark, sf001):
+    from textloom.plans import tagging
+
+    model = tagging.model_from_folder(spark, sf001)
+    obs = spark.read.parquet(os.path.join(sf001, "observations.parquet"))
+    plan = physical(model.sentences(obs))
+    assert plan.count("hashpartitioning(seq_id") == 1
+    assert "BroadcastHashJoin" in plan

@@ -352,6 +352,7 @@ class HiddenMarkovModel:
         self.log_trans = _log(trans_p)
         self._index = spark.createDataFrame([(int(s), i) for i, s in enumerate(self.states)], "state int, idx int")
         self._vectors = None
+        self.vectors_broadcast = False
 
     @property
     def n_states(self) -> int:
@@ -375,9 +376,29 @@ class HiddenMarkovModel:
     def vectors(self) -> DataFrame:
         """The emission vectors, cached, broadcast when within bound."""
         if self._vectors is None:
-            self._vectors = broadcast_if_small(self.emission_vectors().cache())
+            vectors = self.emission_vectors().cache()
+            self._vectors = broadcast_if_small(vectors)
+            self.vectors_broadcast = self._vectors is not vectors
         return self._vectors
 
+    def steps(self, observations: DataFrame, keys: list[str]) -> DataFrame:
+        """Observation rows with their emission vectors, partitioned by ``keys``.
+
+        With broadcast emission vectors the raw rows (a few bytes each) are
+        hash-partitioned by ``keys`` first and joined on the map side after
+        the shuffle, so the vectors never cross the network and the grouping
+        that follows reuses the partitioning.  Otherwise the join runs first
+        and the grouping shuffles its output.
+        """
+        n = self.n_states
+        vectors = self.vectors()
+        rows = observations.repartition(*keys) if self.vectors_broadcast else observations
+        return rows.join(vectors, "symbol", "left").select(
+            *keys,
+            *[c for c in ("position", "symbol") if c not in keys],
+            F.coalesce(F.col("log_emit"), F.array_repeat(F.lit(float("nan")), n)).alias("log_emit"),
+        )
+
     def index_table(self) -> DataFrame:
         """``(state, idx)``: every state with its position in the state order."""
         return self._index
@@ -388,15 +409,7 @@ class HiddenMarkovModel:
         A step is ``(position, symbol, log_emit)``; ``log_emit`` is NaN in
         every state when the symbol is NULL or has no emission rows.
         """
-        n = self.n_states
-        vectors = self.vectors()
-        obs = observations.select("seq_id", "position", "symbol")
-        joined = obs.join(vectors, "symbol", "left").select(
-            "seq_id",
-            "position",
-            "symbol",
-            F.coalesce(F.col("log_emit"), F.array_repeat(F.lit(float("nan")), n)).alias("log_emit"),
-        )
+        joined = self.steps(observations.select("seq_id", "position", "symbol"), ["seq_id"])
         return joined.groupBy("seq_id").agg(
             F.sort_array(F.collect_list(F.struct("position", "symbol", "log_emit"))).alias("steps")
         )

@@ -115,18 +115,10 @@ class ChunkedDecoder:
 
     def chunks(self, observations: DataFrame) -> DataFrame:
         """``(seq_id, chunk, steps)``: the steps of each chunk, sorted by position."""
-        n = self.model.n_states
-        vectors = self.model.vectors()
         obs = observations.select("seq_id", "position", "symbol").withColumn(
             "chunk", F.floor(F.col("position") / F.lit(self.chunk_size)).cast("bigint")
         )
-        joined = obs.join(vectors, "symbol", "left").select(
-            "seq_id",
-            "chunk",
-            "position",
-            "symbol",
-            F.coalesce(F.col("log_emit"), F.array_repeat(F.lit(float("nan")), n)).alias("log_emit"),
-        )
+        joined = self.model.steps(obs, ["seq_id", "chunk"])
         return joined.groupBy("seq_id", "chunk").agg(
             F.sort_array(F.collect_list(F.struct("position", "symbol", "log_emit"))).alias("steps")
         )
