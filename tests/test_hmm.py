@@ -169,7 +169,7 @@ def test_group_decoder_matches_single_sentence_decoder(seed):
             assert list(path) == list(p1) and final == f1 and best == best1
 
 
-def random_model(spark, rng, n, n_symbols, long_steps, chunk):
+def random_model(spark, rng, n, n_symbols, long_steps, chunk, chain_group=1024):
     start = rng.random(n)
     start[0] = 0.0
     trans = rng.random((n, n))
@@ -181,6 +181,7 @@ def random_model(spark, rng, n, n_symbols, long_steps, chunk):
         spark.createDataFrame([(s, o, p) for s, d in emit.items() for o, p in d.items()], "state int, symbol int, prob double"),
         long_sentence_steps=long_steps,
         chunk_positions=chunk,
+        chain_group=chain_group,
     )
 
 
@@ -202,6 +203,7 @@ def test_chunked_decoding_equals_whole_sentence_decoding(spark):
     rows.extend((98, t, 500 if t == 37 else t % 6) for t in range(60))
     observations = obs(spark, rows)
     whole = random_model(spark, np.random.default_rng(5), 4, 6, 10_000, 1_000)
-    chunked = random_model(spark, np.random.default_rng(5), 4, 6, 30, 7)
-    for mode in ("trellis", "summary", "decode"):
-        assert_same_rows(getattr(chunked, mode)(observations), getattr(whole, mode)(observations).toPandas())
+    for chain_group in (1024, 2):
+        chunked = random_model(spark, np.random.default_rng(5), 4, 6, 30, 7, chain_group)
+        for mode in ("trellis", "summary", "decode"):
+            assert_same_rows(getattr(chunked, mode)(observations), getattr(whole, mode)(observations).toPandas())

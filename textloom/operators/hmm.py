@@ -43,6 +43,9 @@ TIE_TOLERANCE = 1e-12
 # positions (see ``textloom.operators.long_sentences``).
 LONG_SENTENCE_STEPS = 250_000
 CHUNK_POSITIONS = 50_000
+# Consecutive chunks composed into one transfer matrix before a sentence's
+# chunks are chained.
+CHAIN_GROUP = 1024
 
 CELL_SCHEMA = "seq_id bigint, position int, state int, log_score double, prev_state int"
 PATH_SCHEMA = "seq_id bigint, position int, state int, log_prob double"
@@ -324,9 +327,11 @@ class HiddenMarkovModel:
         emission: DataFrame,
         long_sentence_steps: int = LONG_SENTENCE_STEPS,
         chunk_positions: int = CHUNK_POSITIONS,
+        chain_group: int = CHAIN_GROUP,
     ):
         self.long_sentence_steps = long_sentence_steps
         self.chunk_positions = chunk_positions
+        self.chain_group = chain_group
         self.start = start
         self.transition = transition
         self.emission = emission
@@ -432,7 +437,7 @@ class HiddenMarkovModel:
             return self.sentences(obs).mapInArrow(fn, schema)
         side = F.broadcast(long_ids) if n_long <= MAX_LONG_BROADCAST else long_ids
         short = self.sentences(obs.join(side, "seq_id", "left_anti")).mapInArrow(fn, schema)
-        chunked = ChunkedDecoder(self, self.chunk_positions)
+        chunked = ChunkedDecoder(self, self.chunk_positions, self.chain_group)
         long_part = {"cells": chunked.trellis, "paths": chunked.decode, "summary": chunked.summary}[mode](
             obs.join(side, "seq_id", "left_semi")
         )

@@ -11,8 +11,9 @@ recurrence associative, so the chunks are decoded in parallel:
 2. Per sentence: the chunk summaries are chained in order,
    ``v_k = max_i(v_{k-1}[i] + M_k[i, :])``, which gives every chunk its entry
    vector (the scores at the previous chunk's last step) and the sentence's
-   best final state and score.  This group holds ``N^2`` numbers per chunk,
-   not the steps.
+   best final state and score.  Runs of consecutive chunks are first composed
+   into one matrix per group (max-plus products), so the per-sentence step
+   holds ``N^2`` numbers per group of chunks, not the steps.
 3. Per chunk: ordinary Viterbi from the entry vector yields the cells and
    back pointers exactly as a single pass would, and a map from each possible
    end state to the state at the previous chunk's end.
@@ -109,9 +110,10 @@ def _emit(e):
 class ChunkedDecoder:
     """Decodes the sentences of ``observations`` in chunks of ``chunk_size`` positions."""
 
-    def __init__(self, model: "H.HiddenMarkovModel", chunk_size: int):
+    def __init__(self, model: "H.HiddenMarkovModel", chunk_size: int, chain_group: int = 1024):
         self.model = model
         self.chunk_size = chunk_size
+        self.chain_group = chain_group
 
     def chunks(self, observations: DataFrame) -> DataFrame:
         """``(seq_id, chunk, steps)``: the steps of each chunk, sorted by position."""
@@ -140,36 +142,114 @@ class ChunkedDecoder:
 
         return chunks.mapInArrow(run, "seq_id bigint, chunk bigint, n_steps int, m array<double>, s array<double>")
 
-    def _entries(self, summaries: DataFrame) -> DataFrame:
-        """Per chunk: its entry vector, and the sentence's final state index, score and length."""
+    def _chain_sentences(self, parts: DataFrame, key: str) -> DataFrame:
+        """Chain the parts of every sentence in order (parts are chunks or groups of chunks).
+
+        ``parts`` holds ``(seq_id, key, n_steps, m, s)``.  Returns per part its
+        entry vector (NULL for the part that opens the sentence) and the
+        sentence's final state index, best score and length.
+        """
         n = self.model.n_states
-        grouped = summaries.groupBy("seq_id").agg(
-            F.sort_array(F.collect_list(F.struct("chunk", "n_steps", "m", "s"))).alias("chunks")
+        grouped = parts.groupBy("seq_id").agg(
+            F.sort_array(F.collect_list(F.struct(key, "n_steps", "m", "s"))).alias("parts")
+        )
+        schema = pa.schema(
+            [
+                ("seq_id", pa.int64()),
+                (key, pa.int64()),
+                ("entry", pa.list_(pa.float64())),
+                ("final", pa.int32()),
+                ("best", pa.float64()),
+                ("total_steps", pa.int32()),
+            ]
         )
 
         def run(batches):
             for batch in batches:
-                out = {k: [] for k in ("seq_id", "chunk", "entry", "final", "best", "total_steps", "last_chunk")}
+                out = {f.name: [] for f in schema}
                 for row in batch.to_pylist():
-                    items = [(c["chunk"], np.array(c["m"]).reshape(n, n), np.array(c["s"])) for c in row["chunks"]]
+                    items = [(c[key], np.array(c["m"]).reshape(n, n), np.array(c["s"])) for c in row["parts"]]
                     entries, v = chain(items)
                     best = v.max()
                     ok = bool(np.isfinite(best))
                     final = int(H._first_within(v, np.asarray(best), axis=0)) if ok else None
-                    total = sum(c["n_steps"] for c in row["chunks"])
-                    for (chunk, _, _), entry in zip(items, entries):
+                    total = sum(c["n_steps"] for c in row["parts"])
+                    for (part, _, _), entry in zip(items, entries):
                         out["seq_id"].append(row["seq_id"])
-                        out["chunk"].append(chunk)
+                        out[key].append(part)
                         out["entry"].append(None if entry is None else entry.tolist())
                         out["final"].append(final)
                         out["best"].append(float(best) if ok else None)
                         out["total_steps"].append(total)
-                        out["last_chunk"].append(items[-1][0])
-                yield pa.RecordBatch.from_pydict(out, schema=_ENTRY)
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
 
         return grouped.mapInArrow(
             run,
-            "seq_id bigint, chunk bigint, entry array<double>, final int, best double, total_steps int, last_chunk bigint",
+            f"seq_id bigint, {key} bigint, entry array<double>, final int, best double, total_steps int",
+        )
+
+    def _entries(self, summaries: DataFrame) -> DataFrame:
+        """Per chunk: its entry vector, and the sentence's final state index, score and length.
+
+        Two levels keep every group small: runs of ``chain_group`` consecutive
+        chunks are first composed into one transfer matrix each (max-plus
+        products), only those group summaries are chained per sentence, and
+        each group then passes its entry vector down through its own chunks.
+        """
+        n = self.model.n_states
+        groups = (
+            summaries.withColumn("grp", F.floor(F.col("chunk") / F.lit(self.chain_group)).cast("bigint"))
+            .groupBy("seq_id", "grp")
+            .agg(F.sort_array(F.collect_list(F.struct("chunk", "n_steps", "m", "s"))).alias("chunks"))
+            .cache()
+        )
+
+        def items_of(row):
+            return [(c["chunk"], np.array(c["m"]).reshape(n, n), np.array(c["s"])) for c in row["chunks"]]
+
+        def compose(batches):
+            for batch in batches:
+                out = {k: [] for k in ("seq_id", "grp", "n_steps", "m", "s")}
+                for row in batch.to_pylist():
+                    items = items_of(row)
+                    m, opening_vec = items[0][1], items[0][2]
+                    for _, step, _ in items[1:]:
+                        m = (m[:, :, None] + step[None, :, :]).max(axis=1)
+                        opening_vec = (opening_vec[:, None] + step).max(axis=0)
+                    out["seq_id"].append(row["seq_id"])
+                    out["grp"].append(row["grp"])
+                    out["n_steps"].append(sum(c["n_steps"] for c in row["chunks"]))
+                    out["m"].append(m.ravel().tolist())
+                    out["s"].append(opening_vec.tolist())
+                yield pa.RecordBatch.from_pydict(out, schema=_GROUP)
+
+        composed = groups.mapInArrow(compose, "seq_id bigint, grp bigint, n_steps int, m array<double>, s array<double>")
+        group_entries = self._chain_sentences(composed, "grp")
+
+        def spread(batches):
+            for batch in batches:
+                out = {f.name: [] for f in _ENTRY}
+                for row in batch.to_pylist():
+                    items = items_of(row)
+                    if row["entry"] is None:
+                        entries, v = [None], items[0][2]
+                    else:
+                        entry = np.array(row["entry"])
+                        entries, v = [entry], (entry[:, None] + items[0][1]).max(axis=0)
+                    for _, step, _ in items[1:]:
+                        entries.append(v)
+                        v = (v[:, None] + step).max(axis=0)
+                    for (chunk, _, _), entry in zip(items, entries):
+                        out["seq_id"].append(row["seq_id"])
+                        out["chunk"].append(chunk)
+                        out["entry"].append(None if entry is None else entry.tolist())
+                        out["final"].append(row["final"])
+                        out["best"].append(row["best"])
+                        out["total_steps"].append(row["total_steps"])
+                yield pa.RecordBatch.from_pydict(out, schema=_ENTRY)
+
+        return groups.join(group_entries, ["seq_id", "grp"]).mapInArrow(
+            spread, "seq_id bigint, chunk bigint, entry array<double>, final int, best double, total_steps int"
         )
 
     def _with_entries(self, observations: DataFrame):
@@ -326,6 +406,16 @@ _SUMMARY = pa.schema(
     ]
 )
 
+_GROUP = pa.schema(
+    [
+        ("seq_id", pa.int64()),
+        ("grp", pa.int64()),
+        ("n_steps", pa.int32()),
+        ("m", pa.list_(pa.float64())),
+        ("s", pa.list_(pa.float64())),
+    ]
+)
+
 _ENTRY = pa.schema(
     [
         ("seq_id", pa.int64()),
@@ -334,6 +424,5 @@ _ENTRY = pa.schema(
         ("final", pa.int32()),
         ("best", pa.float64()),
         ("total_steps", pa.int32()),
-        ("last_chunk", pa.int64()),
     ]
 )
