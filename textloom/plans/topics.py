@@ -153,9 +153,10 @@ def topic_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit models for several topic counts and compare their fit.
 
     Papers whose id hashes to bucket 0 of 5 are held out.  For every topic
-    count the model is fitted on the rest; the table reports the training
-    log likelihood and perplexity bound and the held-out perplexity bound
-    (lower is better).
+    count the model is fitted on the rest over one shared vocabulary (built
+    from the whole corpus, so every model scores the same terms); the table
+    reports the training log likelihood and perplexity bound and the held-out
+    perplexity bound (lower is better).
     """
     papers = load_table(spark, data_dir, "papers")
     lemmas = load_table(spark, data_dir, "lemmas")
