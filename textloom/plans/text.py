@@ -91,6 +91,23 @@ class PreparedCorpus:
                 df.unpersist()
 
 
+_PREPARED: dict = {}
+
+
+def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
+    """The prepared corpus of a data folder, shared by the feature and topic queries.
+
+    The prepared tokens are stored once per Spark application and folder as
+    table ``prepared_tokens`` under the work folder; every later feature or
+    topic query reads that table (and shares its vocabulary, term frequencies
+    and IDF weights) instead of preparing the text again.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PREPARED:
+        _PREPARED[key] = PreparedCorpus.from_folder(spark, data_dir, store_dir=run_dir(spark, "prepared_corpus"))
+    return _PREPARED[key]
+
+
 def _papers(spark, data_dir):
     return tx.distinct_papers(load_table(spark, data_dir, "papers"))
 
@@ -131,33 +148,29 @@ def prepare_papers(papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame,
 
 
 def prepare_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_papers(
-        load_table(spark, data_dir, "papers"),
-        load_table(spark, data_dir, "lemmas"),
-        load_table(spark, data_dir, "stop_words"),
-        run_dir(spark, "prepare_text"),
-    )
+    """The kept ``prepared_tokens`` table of the folder's corpus."""
+    return prepared_corpus(spark, data_dir).tokens()
 
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PreparedCorpus.from_folder(spark, data_dir).vocabulary()
+    return prepared_corpus(spark, data_dir).vocabulary()
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PreparedCorpus.from_folder(spark, data_dir).term_frequencies()
+    return prepared_corpus(spark, data_dir).term_frequencies()
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PreparedCorpus.from_folder(spark, data_dir).idf()
+    return prepared_corpus(spark, data_dir).idf()
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PreparedCorpus.from_folder(spark, data_dir).tfidf()
+    return prepared_corpus(spark, data_dir).tfidf()
 
 
 def tfidf_top_terms_per_paper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's five vocabulary terms of largest TF-IDF, ties by term index."""
-    pc = PreparedCorpus.from_folder(spark, data_dir)
+    pc = prepared_corpus(spark, data_dir)
     top = feat.top_per_group(
         pc.tfidf(), ["source_id"], [F.col("tfidf").desc(), F.col("term_index").asc()], TOP_TERMS_PER_PAPER
     )
@@ -185,5 +198,5 @@ def top_terms_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct prepared terms (HyperLogLog sketch)."""
-    pc = PreparedCorpus.from_folder(spark, data_dir)
+    pc = prepared_corpus(spark, data_dir)
     return pc.terms().agg(F.approx_count_distinct("token", SKETCH_RSD).cast("double").alias("n_terms"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import text as tx
 from textloom.operators.topics import DEFAULT_TOPICS, TopicModel, dominant_topic as dominant_col
-from textloom.plans.text import PreparedCorpus
+from textloom.plans.text import PreparedCorpus, prepared_corpus
 from textloom.session import join_path, run_dir
 from textloom.sources import csv as csvio
 from textloom.sources.sinks import write_table
@@ -58,13 +58,14 @@ def fit_corpus(
     k: int = DEFAULT_TOPICS,
     weighting: str = "tfidf",
     store_dir: str | None = None,
+    corpus: PreparedCorpus | None = None,
     **lda_options,
 ) -> FittedCorpus:
-    """Prepare the corpus and fit a topic model on it.
+    """Prepare the corpus (or take ``corpus``, already prepared) and fit a topic model on it.
 
     With ``store_dir`` the prepared tokens are kept as a table there.
     """
-    corpus = PreparedCorpus(papers, lemmas, stop_words, store_dir=store_dir)
+    corpus = corpus or PreparedCorpus(papers, lemmas, stop_words, store_dir=store_dir)
     docs = corpus.tokens()
     meta = tx.corpus(papers, ("source_id", "year", "title"))
     model = TopicModel.fit(docs, corpus.vocabulary(), k=k, weighting=weighting, **lda_options)
@@ -98,7 +99,7 @@ def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weightin
             load_table(spark, data_dir, "stop_words"),
             k=k,
             weighting=weighting,
-            store_dir=out_dir,
+            corpus=prepared_corpus(spark, data_dir),
         )
         keep_model(fc, out_dir)
         _FITTED[key] = fc
@@ -158,10 +159,7 @@ def topic_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     reports the training log likelihood and perplexity bound and the held-out
     perplexity bound (lower is better).
     """
-    papers = load_table(spark, data_dir, "papers")
-    lemmas = load_table(spark, data_dir, "lemmas")
-    stops = load_table(spark, data_dir, "stop_words")
-    corpus = PreparedCorpus(papers, lemmas, stops, store_dir=run_dir(spark, "topic_count_search"))
+    corpus = prepared_corpus(spark, data_dir)
     docs = corpus.tokens().withColumn("held_out", F.pmod(F.xxhash64("source_id"), F.lit(5)) == 0)
     train, test = docs.where(~F.col("held_out")), docs.where(F.col("held_out"))
     rows = []
