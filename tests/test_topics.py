@@ -144,3 +144,11 @@ def test_stored_idf_weights_equal_the_table_form(spark, data_dir):
 
     fc = topics.fitted(spark, data_dir)
     assert_same_rows(fc.model.idf_weights(), fc.corpus.idf().toPandas())
+
+
+def test_text_and_topic_queries_share_the_kept_token_table(spark, sf001):
+    from textloom.plans import text
+
+    kept = set(text.prepare_text(spark, sf001).inputFiles())
+    assert kept and kept == set(text.prepare_text(spark, sf001).inputFiles())
+    assert set(topics.fitted(spark, sf001).docs.inputFiles()) == kept
