@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash signatures.
 
-Every text becomes its set of word shingles.  Of 256 minima over that set the
-signature keeps the two lowest bits each, packed into eight 64-bit words; the
+Every text becomes its set of word shingles.  Of 1024 minima over that set the
+signature keeps the two lowest bits each, packed into 64-bit words; the
 first 128 minima also give 32 band keys.  Texts with a band key in common are
 candidates.  The share of equal two-bit values, corrected for the quarter that
 agrees by chance, estimates a candidate's similarity, and the full shingle
@@ -36,13 +36,13 @@ SIMILARITY_PERCENT = 75
 
 BANDS = 32
 ROWS_PER_BAND = 4
-MINIMA = 256
+MINIMA = 1024
 BITS = 2
 CODE_WORDS = MINIMA * BITS // 64
 
 # A pair at the threshold has an estimate below this less than once in ten thousand times:
-# it lies 3.7 standard deviations (0.0325 each) under 0.75.
-LEAST_ESTIMATE = 0.63
+# it lies 3.7 standard deviations (0.0163 each) under 0.75.
+LEAST_ESTIMATE = 0.69
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -90,7 +90,7 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_hash, bands, c0..c7)`` of every text.
+    """``(doc_id, n_shingles, set_hash, bands, c0, c1, ...)`` of every text.
 
     ``set_hash`` is equal for equal shingle sets and NULL for empty ones.
     """
@@ -161,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     smallest = space.keep(smallest.drop("n"), "shared-bands")
     shared = space.keep(banded.join(smallest, "band"), "band-members")
 
-    codes = leaders.select("id", *(f"c{i}" for i in range(CODE_WORDS)))
+    codes = leaders.select("id", "bands", *(f"c{i}" for i in range(CODE_WORDS)))
     firsts = shared.where("id <> first").select("id", "first").distinct()
     best = (
         firsts.join(codes.alias("x"), "id")
@@ -210,9 +210,11 @@ def _pairs_between_components(shared: DataFrame, codes: DataFrame, found: DataFr
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-        & (estimated_similarity("x", "y") >= LEAST_ESTIMATE),
+        & (estimated_similarity("x", "y") >= LEAST_ESTIMATE)
+        # A pair meets in every band it shares; the smallest key stands for all.
+        & (F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))),
     )
-    pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     return space.keep(pairs, "later-pairs")
 
 
