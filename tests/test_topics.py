@@ -41,12 +41,14 @@ def test_topic_weights_sum_to_one_over_vocabulary(spark, data_dir):
 
 def test_mixtures_are_distributions(spark, data_dir):
     mix = topics.doc_topic_distribution(spark, data_dir).collect()
+    counts = topics.fitted(spark, data_dir).corpus.term_frequencies()
+    with_terms = {r["source_id"] for r in counts.select("source_id").distinct().collect()}
     assert len(mix) == corpus_size(data_dir)
     for r in mix:
         assert len(r["mixture"]) == 10
         assert all(0 <= x <= 1 for x in r["mixture"])
-        if sum(r["mixture"]) > 0:
-            assert sum(r["mixture"]) == pytest.approx(1.0, abs=1e-6)
+        has_terms = r["source_id"] in with_terms
+        assert sum(r["mixture"]) == pytest.approx(1.0 if has_terms else 0.0, abs=1e-6)
 
 
 def test_dominant_topic_is_first_argmax(spark, data_dir):

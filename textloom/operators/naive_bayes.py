@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import distinct_tokens, non_null_tokens
 from textloom.operators.dedupe import without_copies
-from textloom.operators.joins import broadcast_if_small, require_small
+from textloom.operators.joins import broadcast_if_small
 from textloom.session import join_path
 
-# Largest number of classes a model may have; the class table is broadcast.
-MAX_CLASSES = 100_000
+# Distance under which two class scores count as a tie, whatever their size.
+TIE_TOLERANCE = 1e-8
 
-# Relative distance under which two class scores count as a tie.
-TIE_TOLERANCE = 1e-9
+# Scores are summed as decimals, so the order of the terms cannot change them.
+SCORE_SUM = "decimal(38,15)"
 
 
 def _tokens(tokens: Column | str, dedupe: bool) -> Column:
@@ -91,7 +91,6 @@ class NaiveBayesModel:
         )
         if cache:
             classes = classes.cache()
-            require_small(classes, MAX_CLASSES, "the class table")
         return cls(classes, counts)
 
     # -- model tables -------------------------------------------------------------
@@ -104,8 +103,8 @@ class NaiveBayesModel:
         """``(token, label, loglik)`` for every vocabulary token and every class.
 
         One shuffle on token gathers each token's per-class counts into a
-        small map (at most one entry per class); the classes, bounded by
-        ``MAX_CLASSES``, travel as one broadcast row and are expanded per token.
+        small map (at most one entry per class); the classes travel as one
+        broadcast row and are expanded per token.
         """
         by_token = self.counts.groupBy("token").agg(
             F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_class")
@@ -123,7 +122,7 @@ class NaiveBayesModel:
         )
 
     def _class_list(self, *columns: str) -> DataFrame:
-        """One broadcast row holding every class (at most ``MAX_CLASSES``) as an array."""
+        """One broadcast row holding every class as an array."""
         return F.broadcast(self.classes.agg(F.collect_list(F.struct(*columns)).alias("classes")))
 
     # -- scoring ------------------------------------------------------------------
@@ -165,7 +164,7 @@ class NaiveBayesModel:
         return (
             priors.unionByName(contributions)
             .groupBy("doc_id", "label")
-            .agg(F.sum("value").alias("score"))
+            .agg(F.sum(F.col("value").cast(SCORE_SUM)).cast("double").alias("score"))
             .withColumnRenamed("doc_id", id_col)
         )
 
@@ -173,15 +172,14 @@ class NaiveBayesModel:
     def best_class(scores: DataFrame, id_col: str = "doc_id") -> DataFrame:
         """``(doc_id, predicted)``: the highest-scoring label, ties to the smallest.
 
-        Scores within ``TIE_TOLERANCE`` (relative) of the best count as tied,
-        so the summation order of floating-point terms cannot decide a tie.
+        Scores within ``TIE_TOLERANCE`` of the best count as tied, so the
+        rounding of single terms cannot decide a tie.
         Each document's group holds one entry per class.
         """
         per_doc = scores.groupBy(id_col).agg(F.collect_list(F.struct("label", "score")).alias("s"))
         best = F.array_max(F.transform("s", lambda x: x["score"]))
-        tol = F.lit(TIE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(best))
         predicted = F.array_min(
-            F.transform(F.filter("s", lambda x: x["score"] >= best - tol), lambda x: x["label"])
+            F.transform(F.filter("s", lambda x: x["score"] >= best - TIE_TOLERANCE), lambda x: x["label"])
         )
         return per_doc.select(id_col, predicted.alias("predicted"))
 

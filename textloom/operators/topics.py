@@ -7,10 +7,8 @@ empty ones included), then ``LDA`` with the online variational optimizer.
 
 The vocabulary is capped (50,000 terms by default) and is the only table the
 driver holds; the LDA model itself is a k x V matrix on the driver, as in
-Spark ML.  The input is cut to partitions of ``DOCS_PER_PARTITION`` documents
-(each online iteration runs one job over them), and documents are sorted by id
-inside their partitions so that the optimizer's per-partition sampling sees a
-stable row order.
+Spark ML.  Documents are sorted by id inside their partitions so that the
+optimizer's per-partition sampling sees a stable row order.
 """
 
 from __future__ import annotations
@@ -21,18 +19,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textloom.operators.joins import require_small
 from textloom.session import join_path
 
 DEFAULT_TOPICS = 10
 DEFAULT_SEED = 123
 DEFAULT_ITERATIONS = 20
 DEFAULT_SUBSAMPLING = 0.05
-MAX_VOCABULARY = 1_000_000
-
-# Documents per partition of the LDA input; sized so that a partition of
-# sparse vectors stays in the tens of megabytes for paper-length texts.
-DOCS_PER_PARTITION = 2_000
 
 
 class TopicModel:
@@ -69,16 +61,12 @@ class TopicModel:
         """
         if weighting not in ("tfidf", "tf"):
             raise ValueError("weighting must be 'tfidf' or 'tf'")
-        require_small(vocabulary, MAX_VOCABULARY, "the vocabulary")
         terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
         counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
         counted = counter.transform(docs.select("source_id", "tokens"))
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted) if weighting == "tfidf" else None
         model = cls(vocabulary, counter, idf, None)
-        n_docs = idf.numDocs if idf is not None else docs.count()
-        features = model.features(docs)
-        parts = max(1, min(features.rdd.getNumPartitions(), -(-n_docs // DOCS_PER_PARTITION)))
-        features = features.coalesce(parts).sortWithinPartitions("source_id")
+        features = model.features(docs).sortWithinPartitions("source_id")
         lda = LDA(
             k=k,
             seed=seed,
@@ -108,9 +96,21 @@ class TopicModel:
         return spark.createDataFrame(rows, "term_index int, df bigint, idf double")
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """``(source_id, mixture)``: each document's weights over the k topics."""
-        dist = self.lda.transform(self.features(docs))
-        return dist.select("source_id", vector_to_array("topicDistribution").alias("mixture"))
+        """``(source_id, mixture)``: each document's weights over the k topics.
+
+        A document whose terms all have weight 0, because every document has
+        them, says nothing about its topics and gets the same share of each.
+        Without any vocabulary term the mixture is all zeros.
+        """
+        spread = F.array_repeat(F.lit(1.0 / self.k), self.k)
+        counted = self.counter.transform(docs.select("source_id", "tokens"))
+        features = F.col("tf") if self.idf is None else F.col("tfidf")
+        weighted = counted if self.idf is None else self.idf.transform(counted)
+        dist = self.lda.transform(weighted.select("source_id", "tf", features.alias("features")))
+        mixture = vector_to_array("topicDistribution")
+        has_terms = F.exists(vector_to_array(F.col("tf")), lambda n: n > 0)
+        unknown = ~F.exists(mixture, lambda share: share > 0) & has_terms
+        return dist.select("source_id", F.when(unknown, spread).otherwise(mixture).alias("mixture"))
 
     def describe(self, max_terms: int = 50) -> DataFrame:
         """``(topic, termIndices, termWeights)``: heaviest terms per topic, 0-based topics."""

@@ -22,7 +22,7 @@ scored AS (
 best AS (SELECT doc_id, max(score) AS m FROM scored GROUP BY 1),
 predicted AS (
   SELECT s.doc_id, min(s.label) AS predicted FROM scored s JOIN best b USING (doc_id)
-  WHERE s.score >= b.m - 1e-9 * greatest(1, abs(b.m)) GROUP BY 1),
+  WHERE s.score >= b.m - 1e-8 GROUP BY 1),
 truth AS (SELECT DISTINCT doc_id, label FROM labelled_reviews WHERE label IS NOT NULL AND doc_id % 5 = 0)
 SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE p.predicted = t.label)::BIGINT AS n_correct,
        count(*) FILTER (WHERE p.predicted = t.label) / count(*) AS accuracy

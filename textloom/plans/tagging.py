@@ -103,7 +103,7 @@ def profile_sentences(observations: DataFrame, emission: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n_steps"),
         F.min("position").alias("first_position"),
         F.max("position").alias("last_position"),
-        (F.max("position") - F.min("position") + 1 - F.count(F.lit(1))).cast("bigint").alias("n_gaps"),
+        (F.max("position").cast("bigint") - F.min("position") + 1 - F.count(F.lit(1))).alias("n_gaps"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("n_repeated"),
         F.count_if(F.col("symbol").isNull()).alias("n_null_symbols"),
         F.count_if(F.col("symbol").isNotNull() & F.col("known").isNull()).alias("n_unknown_symbols"),

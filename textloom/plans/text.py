@@ -15,7 +15,7 @@ from textloom.operators import features as feat
 from textloom.operators import text as tx
 from textloom.session import run_dir
 from textloom.sources.sinks import write_table
-from textloom.sources.tables import load_table
+from textloom.sources.tables import load_table, table_versions
 
 TOP_TERMS_PER_PAPER = 5
 TOP_TERMS_PER_YEAR = 10
@@ -46,6 +46,7 @@ class PreparedCorpus:
         prepared = tx.regroup(tx.prepared_rows(self.docs, lemmas, stop_words))
         self.prepared = write_table(prepared, store_dir, "prepared_tokens") if store_dir else prepared.cache()
         self.vocab_size = vocab_size
+        self.versions: tuple = ()
         self._vocab = None
         self._tf = None
         self._idf = None
@@ -100,11 +101,17 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
     The prepared tokens are stored once per Spark application and folder as
     table ``prepared_tokens`` under the work folder; every later feature or
     topic query reads that table (and shares its vocabulary, term frequencies
-    and IDF weights) instead of preparing the text again.
+    and IDF weights) instead of preparing the text again.  When the files of
+    the papers, lemmas or stop words change, the corpus is prepared anew.
     """
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PREPARED:
-        _PREPARED[key] = PreparedCorpus.from_folder(spark, data_dir, store_dir=run_dir(spark, "prepared_corpus"))
+    versions = table_versions(spark, data_dir, "papers", "lemmas", "stop_words")
+    if key not in _PREPARED or _PREPARED[key].versions != versions:
+        if key in _PREPARED:
+            _PREPARED.pop(key).unpersist()
+        corpus = PreparedCorpus.from_folder(spark, data_dir, store_dir=run_dir(spark, "prepared_corpus"))
+        corpus.versions = versions
+        _PREPARED[key] = corpus
     return _PREPARED[key]
 
 

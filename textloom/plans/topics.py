@@ -91,7 +91,9 @@ def keep_model(fc: FittedCorpus, out_dir: str) -> None:
 def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weighting: str = "tfidf") -> FittedCorpus:
     """The topic model of a data folder, fitted once per application and stored on first fit."""
     key = (spark.sparkContext.applicationId, data_dir, k, weighting)
-    if key not in _FITTED:
+    corpus = prepared_corpus(spark, data_dir)
+    # A corpus prepared anew, because its tables changed, needs a new fit.
+    if key not in _FITTED or _FITTED[key].corpus is not corpus:
         out_dir = run_dir(spark, f"topic_model_{weighting}_{k}")
         fc = fit_corpus(
             load_table(spark, data_dir, "papers"),
@@ -99,7 +101,7 @@ def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weightin
             load_table(spark, data_dir, "stop_words"),
             k=k,
             weighting=weighting,
-            corpus=prepared_corpus(spark, data_dir),
+            corpus=corpus,
         )
         keep_model(fc, out_dir)
         _FITTED[key] = fc

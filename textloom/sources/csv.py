@@ -86,8 +86,10 @@ def read_csv_inferred(spark: SparkSession, path: str, na_values=CSV_NA_MARKERS)
     checks = []
     for c in cleaned.columns:
         v = F.col(c)
-        checks.append(F.bool_and(v.isNull() | v.rlike(_INTEGER)).alias(f"{c}__int"))
-        checks.append(F.bool_and(v.isNull() | v.rlike(_DECIMAL)).alias(f"{c}__num"))
+        # Digits beyond the range of bigint are no number but a code, and keep their column as text.
+        fits = v.try_cast("bigint").isNotNull()
+        checks.append(F.bool_and(v.isNull() | (v.rlike(_INTEGER) & fits)).alias(f"{c}__int"))
+        checks.append(F.bool_and(v.isNull() | (v.rlike(_DECIMAL) & (fits | ~v.rlike(_INTEGER)))).alias(f"{c}__num"))
         checks.append(F.count(v).alias(f"{c}__n"))
     found = cleaned.agg(*checks).collect()[0]
     cols = []
@@ -113,6 +115,10 @@ def read_assignments_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        # Else the reader guesses the separator from the first line break it meets, which may be a title's.
+        .option("lineSep", "\n")
+        # A character that no title has, so that an empty title stays one.
+        .option("nullValue", "\u0001")
         .csv(path)
     )
 

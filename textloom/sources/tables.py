@@ -20,6 +20,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_versions(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of the named tables.
+
+    Results that are kept from a folder's tables stay valid while this is
+    unchanged.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        for status in path.getFileSystem(hadoop).listStatus(path):
+            found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
