@@ -21,7 +21,7 @@ from textloom.llm.tables import Workspace, documents
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 # Window keys hold a word's position in this many bits, enough for 67 million words a text.
 POSITION_BITS = 26
 
@@ -96,9 +96,8 @@ def standard_rules() -> tuple[Rule, ...]:
     )
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejected share per second, measured on up to ``sample_rows`` rows."""
-    sample = Workspace(docs.sparkSession, "quality_rules").keep(docs.limit(sample_rows), "sample")
+def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules by rejected share per second, measured on the rows of ``sample``."""
 
     def measured(rule: Rule) -> float:
         counted = sample.agg(F.avg(F.coalesce(rule.rejects, F.lit(False)).cast("int")))
@@ -136,8 +135,12 @@ def judged(docs: DataFrame) -> DataFrame:
     Texts under 50 words, or with more than half their words in repeated
     windows, fail whatever the cascade says.  Every row returns one row.
     """
+    docs = docs.select("doc_id", "text")
+    # ``take`` reads only as many partitions as it needs; the sample sets an order, not a result.
+    sample = docs.sparkSession.createDataFrame(docs.take(SAMPLE_ROWS), docs.schema)
+    sample = Workspace(docs.sparkSession, "quality_rules").keep(counted(sample), "sample")
+    rule = first_rejection(order_rules(sample, standard_rules()))
     rows = counted(docs)
-    rule = first_rejection(order_rules(rows, standard_rules()))
     rows = rows.withColumn("n_repeat_words", repeated_words(F.col("words"))).withColumn("rule", rule).drop("text", "words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("rule").isNull())
