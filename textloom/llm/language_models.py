@@ -28,6 +28,7 @@ from textloom.sources.tables import load_table
 
 WORD_BITS = 18
 PAIR_BITS = 21
+PAGE_BITS = 16
 WORD_SLOTS = 1 << WORD_BITS
 PAIR_SLOTS = 1 << PAIR_BITS
 # Imaginary observations: of every word, and of a word's overall share after each word.
@@ -67,6 +68,16 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _page(counted: pa.Table) -> pa.Table:
+    """The counts of one page of slots, as bytes."""
+    slots = counted["slot"].to_numpy()
+    counts = np.zeros((2, 1 << PAGE_BITS), dtype=np.float32)
+    for i, name in enumerate(("background", "target")):
+        counts[i, slots % (1 << PAGE_BITS)] = counted[name].to_numpy()
+    values = [pa.array([slots[0] >> PAGE_BITS], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in counts)]
+    return pa.Table.from_arrays(values, names=["page", "background", "target"])
+
+
 class LanguageModelPair:
     """Target and background bigram counts over one hashed vocabulary."""
 
@@ -80,11 +91,13 @@ class LanguageModelPair:
         """Count every word and word pair of ``docs(text, target)``; ``target`` marks the target collection."""
         counted = docs.select("text", "target").mapInArrow(_counted, "slot int, background bigint, target bigint")
         summed = counted.groupBy("slot").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-        # One row per slot at most, so the size is bounded by the two slot counts.
-        table = summed.select("slot", F.col("background").cast("float"), F.col("target").cast("float")).toPandas()
+        # The slots come as a fixed number of pages, each one row with its counts as bytes.
+        pages = summed.groupBy(F.expr(f"shiftright(slot, {PAGE_BITS})")).applyInArrow(_page, "page int, background binary, target binary")
         counts = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), dtype=np.float32)
-        counts[0, table["slot"].to_numpy()] = table["background"].to_numpy()
-        counts[1, table["slot"].to_numpy()] = table["target"].to_numpy()
+        for row in pages.toLocalIterator():
+            slots = slice(row["page"] << PAGE_BITS, (row["page"] + 1) << PAGE_BITS)
+            counts[0, slots] = np.frombuffer(row["background"], dtype=np.float32)
+            counts[1, slots] = np.frombuffer(row["target"], dtype=np.float32)
         return cls(counts)
 
     def _losses(self, model: int, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
