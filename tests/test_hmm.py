@@ -207,3 +207,13 @@ def test_chunked_decoding_equals_whole_sentence_decoding(spark):
         chunked = random_model(spark, np.random.default_rng(5), 4, 6, 30, 7, chain_group)
         for mode in ("trellis", "summary", "decode"):
             assert_same_rows(getattr(chunked, mode)(observations), getattr(whole, mode)(observations).toPandas())
+
+
+def test_empty_model_makes_every_sentence_impossible(spark):
+    model = HiddenMarkovModel(
+        spark.createDataFrame([], "state int, prob double"),
+        spark.createDataFrame([], "from_state int, to_state int, prob double"),
+        spark.createDataFrame([], "state int, symbol int, prob double"),
+    )
+    rows = model.decode(spark.createDataFrame([(1, 0, 5), (1, 1, 6)], "seq_id bigint, position int, symbol int")).collect()
+    assert [(r["state"], r["log_prob"]) for r in rows] == [(None, None)] * 2

@@ -63,18 +63,52 @@ def test_classification_drops_resent_reviews_across_restarts(spark, sf001, tmp_p
     assert got.join(batch, "doc_id").where("predicted <> want").count() == 0
 
 
-def test_tag_decode_holds_sentences_split_across_batches(spark, sf001, tmp_path):
+def test_tag_decode_reads_sentences_split_across_batches(spark, sf001, tmp_path):
     obs = spark.read.parquet(os.path.join(sf001, "observations.parquet"))
-    model = tagging.model_from_folder(spark, sf001)
     src, out, cp = (str(tmp_path / n) for n in ("src", "out", "cp"))
     for write_part in _arrive(obs, src, 3):
         write_part()
-        jobs.run_tag_decode(spark.readStream.schema(obs.schema).parquet(src), model, out, cp)
-    got = jobs.decoded_sentences(spark, out)
+        jobs.run_keep_steps(spark.readStream.schema(obs.schema).parquet(src), out, cp)
+    got = jobs.decode_kept_steps(spark, tagging.model_from_folder(spark, sf001), out)
     want = duck(sf001).execute(jobs.oracle_sql()["tag_decode_stream"]).fetchdf()
     assert_same_rows(got, want)
 
 
+COMPLETE_SENTENCES = """
+WITH ends AS (SELECT seq_id, min(position) AS last FROM token_feed WHERE is_last AND position >= 0 GROUP BY 1),
+held AS (SELECT DISTINCT seq_id, position, symbol, arrived_at, last FROM token_feed JOIN ends USING (seq_id) WHERE position BETWEEN 0 AND last)
+SELECT seq_id, max(arrived_at) AS completed_at, list(symbol ORDER BY position) AS symbols
+FROM held GROUP BY seq_id, last HAVING count(DISTINCT position) = last + 1
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_feed_publishes_complete_sentences_once_across_restarts(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    feed = spark.read.parquet(os.path.join(data_dir, "token_feed.parquet"))
+    model = tagging.model_from_folder(spark, data_dir)
+    src, out, cp = (str(tmp_path / n) for n in ("src", "out", "cp"))
+    for write_part in _arrive(feed, src, 3):
+        write_part()
+        jobs.run_feed_tagging(spark.readStream.schema(feed.schema).parquet(src), model, out, cp)
+    feed.limit(50).write.mode("append").parquet(src)
+    jobs.run_feed_tagging(spark.readStream.schema(feed.schema).parquet(src), model, out, cp)
+    got = {r["seq_id"]: r for r in jobs.tagged_sentences(spark, out).collect()}
+    assert spark.read.parquet(out).count() == len(got)
+
+    want = duck(data_dir).execute(COMPLETE_SENTENCES).fetchall()
+    assert {(i, r["completed_at"]) for i, r in got.items()} == {(i, at) for i, at, _ in want}
+    steps = [(i, p, s) for i, _, symbols in want for p, s in enumerate(symbols)]
+    decoded = model.decode(spark.createDataFrame(steps, jobs.STEPS_SCHEMA)).orderBy("seq_id", "position").collect()
+    paths = {}
+    for r in decoded:
+        paths.setdefault(r["seq_id"], []).append(r)
+    for i, path in paths.items():
+        possible = path[0]["log_prob"] is not None
+        assert got[i]["states"] == ([r["state"] for r in path] if possible else None)
+        assert got[i]["log_prob"] == (pytest.approx(path[0]["log_prob"]) if possible else None)
+
+
 def test_nb_counts_resume(spark, sf001, tmp_path):
     labelled = spark.read.parquet(os.path.join(sf001, "labelled_reviews.parquet"))
     src, out, cp = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp")

@@ -154,3 +154,40 @@ def test_text_and_topic_queries_share_the_kept_token_table(spark, sf001):
     kept = set(text.prepare_text(spark, sf001).inputFiles())
     assert kept and kept == set(text.prepare_text(spark, sf001).inputFiles())
     assert set(topics.fitted(spark, sf001).docs.inputFiles()) == kept
+
+
+def test_stored_model_gives_the_same_mixtures(spark, sf001):
+    fc = topics.fitted(spark, sf001)
+    loaded = topics.TopicModel.load(spark, f"{fc.stored_at}/model")
+    before = {r["source_id"]: r["mixture"] for r in fc.mixtures().collect()}
+    after = {r["source_id"]: r["mixture"] for r in loaded.transform(fc.docs).collect()}
+    assert before.keys() == after.keys()
+    assert all(after[i] == pytest.approx(before[i], abs=1e-3) for i in before)
+
+
+def test_every_abstract_gets_a_topic(spark, data_dir):
+    rows = topics.stored_topic_model_job(spark, data_dir).collect()
+    ids = duck(data_dir).execute("SELECT DISTINCT source_id FROM papers WHERE abstract IS NOT NULL").fetchall()
+    assert sorted(r["source_id"] for r in rows) == sorted(i for (i,) in ids)
+    for r in rows:
+        if r["topic"] is None:
+            assert sum(r["mixture"]) == 0
+        else:
+            assert sum(r["mixture"]) == pytest.approx(1, abs=1e-6)
+            assert r["topic"] == r["mixture"].index(max(r["mixture"])) + 1
+
+
+def test_coherence_by_hand(spark):
+    docs = spark.createDataFrame([(["a", "b", "a"],), (["a"],), (["b", "c"],), ([],)], "tokens array<string>")
+    words = [(3, 1, ["a", "b", "c"]), (3, 2, ["a"]), (3, 3, [])]
+    given = spark.createDataFrame(words, "n_topics int, topic int, words array<string>")
+    got = {r["topic"]: r["coherence"] for r in topics.coherence(given, docs).collect()}
+    # D(a) = D(b) = 2; a and b share one document, a and c none, b and c one.
+    assert got[1] == pytest.approx((math.log(2 / 2) + math.log(1 / 2) + math.log(2 / 2)) / 3)
+    assert got[2] is None and got[3] is None
+
+
+def test_coherence_has_a_row_per_topic(spark, sf0001):
+    rows = topics.topic_coherence(spark, sf0001).collect()
+    assert sorted((r["n_topics"], r["topic"]) for r in rows) == [(k, t) for k in (5, 10, 15) for t in range(1, k + 1)]
+    assert all(r["coherence"] is None or r["coherence"] <= math.log(2) + 1e-12 for r in rows)

@@ -76,6 +76,10 @@ BATCH = {
     "approx_distinct_dominant_topics": topics.approx_distinct_dominant_topics,
     "topic_count_search": topics.topic_count_search,
     "topic_terms_tf_weighting": topics.topic_terms_tf_weighting,
+    "stored_topic_model_job": topics.stored_topic_model_job,
+    "topic_coherence": topics.topic_coherence,
+    "bigram_scores": text.bigram_scores,
+    "institution_collaborations": corpus.institution_collaborations,
 }
 
 STREAMS = {
@@ -86,6 +90,7 @@ STREAMS = {
     "review_classification_stream": streams.review_classification_stream,
     "predicted_class_per_day": streams.predicted_class_per_day,
     "tag_decode_stream": streams.tag_decode_stream,
+    "token_feed_tagging_job": streams.token_feed_tagging_job,
 }
 
 QUERIES = {**BATCH, **STREAMS}

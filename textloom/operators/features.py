@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textloom.operators.joins import broadcast_if_small
+from textloom.sources.sinks import write_table
+
 VOCABULARY_SIZE = 50_000
 
 
@@ -84,3 +87,26 @@ def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank: st
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
+
+
+def bigram_scores(docs: DataFrame, out_dir: str) -> DataFrame:
+    """``(first_word, second_word, n, pmi)`` of every pair of neighbouring tokens.
+
+    ``pmi = ln(n * N / (a * b))``: ``n`` occurrences of the pair among ``N`` of
+    all pairs, ``a`` with this first word and ``b`` with this second word.  The
+    counts are kept as tables under ``out_dir``, so Spark can split the join
+    of a word that begins or ends very many pairs.
+    """
+    following = F.slice("tokens", F.lit(2), F.size("tokens"))
+    pairs = docs.select(F.inline(F.arrays_zip("tokens", following))).toDF("first_word", "second_word")
+    counts = pairs.where("second_word is not null").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    counts = write_table(counts, out_dir, "bigrams")
+    first = write_table(counts.groupBy("first_word").agg(F.sum("n").alias("a")), out_dir, "first_words")
+    second = write_table(counts.groupBy("second_word").agg(F.sum("n").alias("b")), out_dir, "second_words")
+    total = counts.agg(F.sum("n").cast("double").alias("total"))
+    return (
+        counts.join(broadcast_if_small(first), "first_word")
+        .join(broadcast_if_small(second), "second_word")
+        .crossJoin(F.broadcast(total))
+        .select("first_word", "second_word", "n", F.log(F.col("n") * F.col("total") / (F.col("a").cast("double") * F.col("b"))).alias("pmi"))
+    )

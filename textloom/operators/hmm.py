@@ -28,10 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.operators.joins import broadcast_if_small, require_small
-
-# Largest number of hidden states; start and transition go to every task.
-MAX_STATES = 2048
+from textloom.operators.joins import broadcast_if_small
 
 # Ids of long sentences are broadcast up to this many.
 MAX_LONG_BROADCAST = 1_000_000
@@ -96,7 +93,8 @@ def backtrace(score: np.ndarray, back: np.ndarray) -> tuple[np.ndarray | None, i
     return path, final, float(best)
 
 
-# Cells of one decoding group: steps x sentences x states kept in memory at once.
+# Numbers of one decoding group kept in memory at once: steps x sentences x states
+# for the trellis, sentences x states x states for one step.
 GROUP_CELLS = 4_000_000
 GROUP_SENTENCES = 1024
 
@@ -116,7 +114,7 @@ def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.n
     i = 0
     while i < len(order):
         longest = int(lengths[order[i]])
-        size = int(min(GROUP_SENTENCES, max(1, GROUP_CELLS // max(1, longest * n)), len(order) - i))
+        size = int(min(GROUP_SENTENCES, max(1, GROUP_CELLS // (max(longest, n) * n)), len(order) - i))
         idx = order[i : i + size]
         i += size
         lens = lengths[idx]
@@ -343,8 +341,8 @@ class HiddenMarkovModel:
             .unionByName(emission.select("state"))
             .distinct()
         )
-        require_small(universe, MAX_STATES, "the state set")
-        self.states = np.array(sorted(r["state"] for r in universe.collect()), dtype=np.int64)
+        # A model without entries gets one state that nothing reaches.
+        self.states = np.array(sorted(r["state"] for r in universe.collect()) or [0], dtype=np.int64)
         index = {int(s): i for i, s in enumerate(self.states)}
         n = len(self.states)
         start_p = np.zeros(n)

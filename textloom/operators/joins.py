@@ -48,11 +48,3 @@ def broadcast_if_small(
     limit = min(max_rows, max(1, max_bytes // max(1, estimated_width(df.schema))))
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
-
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> int:
-    """Count ``df`` and fail when it exceeds ``max_rows``; returns the count."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it must stay small")
-    return n

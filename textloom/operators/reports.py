@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textloom.sources.sinks import write_table
+
 
 def group_counts(df: DataFrame, keys: list[str], count_name: str = "num_papers") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
@@ -53,7 +55,27 @@ def first_papers(papers: DataFrame, n: int, key: str = "source_id") -> DataFrame
 
 
 def institution_papers_per_year(clean_authors: DataFrame, papers: DataFrame) -> DataFrame:
-    """Authorship rows per (institution, year), each row taking its paper's year."""
+    """Authorship rows per (institution, year), each row taking its paper's year.
+
+    Authors are counted per paper and institution before the join, so a paper
+    with very many authors brings one row per institution.
+    """
     years = papers.where(F.col("year").isNotNull()).select("source_id", "year").dropDuplicates(["source_id"])
-    linked = clean_authors.select("source_id", "institution").join(years, "source_id", "inner")
-    return group_counts(linked, ["institution", "year"])
+    per_paper = clean_authors.groupBy("source_id", "institution").agg(F.count(F.lit(1)).alias("n"))
+    return per_paper.join(years, "source_id").groupBy("institution", "year").agg(F.sum("n").alias("num_papers"))
+
+
+def institution_collaborations(clean_authors: DataFrame, out_dir: str) -> DataFrame:
+    """``(institution_a, institution_b, n_papers)``: papers that two institutions share.
+
+    Names are compared in lower case and without spaces at their ends.  The
+    distinct names per paper are kept as a table under ``out_dir``, so Spark
+    can split the join of a paper with very many institutions.
+    """
+    name = F.lower(F.trim("institution"))
+    named = clean_authors.select("source_id", name.alias("institution")).where("institution <> ''").distinct()
+    named = write_table(named, out_dir, "paper_institutions")
+    a = named.withColumnRenamed("institution", "institution_a")
+    b = named.withColumnRenamed("institution", "institution_b")
+    pairs = a.join(b, "source_id").where("institution_a < institution_b")
+    return pairs.groupBy("institution_a", "institution_b").agg(F.count(F.lit(1)).alias("n_papers"))

@@ -14,7 +14,8 @@ filter ``token IS NOT NULL``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions.text import strip_non_letters, tokenize
@@ -25,6 +26,16 @@ from textloom.operators.joins import broadcast_if_small
 MAX_RESOURCE_ROWS = 5_000_000
 
 
+# Words of citations, extraction marks and the preprint archive, common in paper texts.
+PAPER_STOP_WORDS = ("et", "al", "cid", "arXiv", "yi")
+
+
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """``(word)``: Spark's English stop words and those of paper texts."""
+    words = [*StopWordsRemover.loadDefaultStopWords("english"), *PAPER_STOP_WORDS]
+    return spark.createDataFrame([(w,) for w in words], "word string")
+
+
 def distinct_papers(papers: DataFrame, columns: tuple[str, ...] = ("source_id", "full_text")) -> DataFrame:
     """One row per ``source_id`` (repeated rows are copies), keeping ``columns``.
 

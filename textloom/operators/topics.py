@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.session import join_path
+from textloom.sources.tables import path_exists
 
 DEFAULT_TOPICS = 10
 DEFAULT_SEED = 123
@@ -145,6 +146,17 @@ class TopicModel:
             self.idf.save(join_path(path, "idf"))
         self.lda.save(join_path(path, "lda"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TopicModel":
+        """The model that ``save`` stored under ``path``."""
+        idf = join_path(path, "idf")
+        return cls(
+            spark.read.parquet(join_path(path, "vocabulary")),
+            CountVectorizerModel.load(join_path(path, "counter")),
+            IDFModel.load(idf) if path_exists(spark, idf) else None,
+            LocalLDAModel.load(join_path(path, "lda")),
+        )
+
 
 def dominant_topic(mixture: str = "mixture"):
     """1-based position of the largest weight; the first one wins a tie."""

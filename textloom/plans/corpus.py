@@ -86,6 +86,12 @@ def institution_papers_per_year(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.institution_papers_per_year(authors, _papers(spark, data_dir))
 
 
+def institution_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many papers each pair of institutions wrote together."""
+    authors = cleaning.clean_authors(_authors(spark, data_dir))
+    return reports.institution_collaborations(authors, run_dir(spark, "institution_collaborations"))
+
+
 REPORT_COLUMNS = "report string, rank int, institution string, author string, year int, num_papers bigint"
 
 

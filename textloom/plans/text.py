@@ -115,6 +115,12 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> PreparedCorpus:
     return _PREPARED[key]
 
 
+def release_corpora() -> None:
+    """Forget every shared prepared corpus and free its cached tables."""
+    while _PREPARED:
+        _PREPARED.popitem()[1].unpersist()
+
+
 def _papers(spark, data_dir):
     return tx.distinct_papers(load_table(spark, data_dir, "papers"))
 
@@ -207,3 +213,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct prepared terms (HyperLogLog sketch)."""
     pc = prepared_corpus(spark, data_dir)
     return pc.terms().agg(F.approx_count_distinct("token", SKETCH_RSD).cast("double").alias("n_terms"))
+
+
+def bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring prepared words, scored by how much more often than chance they meet."""
+    return feat.bigram_scores(prepared_corpus(spark, data_dir).tokens(), run_dir(spark, "bigram_scores"))

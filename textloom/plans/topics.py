@@ -13,6 +13,8 @@ need it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from textloom.sources.tables import load_table
 DESCRIBE_TERMS = 50
 TOP_WORDS = 20
 SEARCH_TOPIC_COUNTS = (5, 10, 15, 20)
+COHERENCE_TOPIC_COUNTS = (5, 10, 15)
 SKETCH_RSD = 0.01
 
 _FITTED: dict = {}
@@ -224,3 +227,72 @@ def export_topics(topics: DataFrame, path: str) -> DataFrame:
 def topic_terms_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = join_path(run_dir(spark, "topic_terms_export"), "topic_terms_csv")
     return export_topics(fitted(spark, data_dir).model.describe(DESCRIBE_TERMS), path)
+
+
+def topics_from_csv(spark: SparkSession, path: str, lemmas: DataFrame, out_dir: str) -> DataFrame:
+    """Fit a topic model on a CSV export of papers and give every paper its topic.
+
+    Papers whose text is only white space are left out.  The stop words are
+    the built-in ones.  Outputs are those of ``run_topic_model``.
+    """
+    papers = csvio.read_papers_csv(spark, path).withColumnRenamed("texts", "full_text")
+    papers = write_table(papers.where(F.col("full_text").rlike(r"[^ \t\r\n]")), out_dir, "papers")
+    return run_topic_model(fit_corpus(papers, lemmas, tx.default_stop_words(spark), store_dir=out_dir), out_dir)
+
+
+def abstract_topics(model: TopicModel, papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(source_id, mixture, topic)`` of every abstract under a fitted model.
+
+    An abstract without any word of the model has a mixture of zeros and no topic.
+    """
+    abstracts = papers.where("abstract is not null").select("source_id", F.col("abstract").alias("full_text"))
+    docs = tx.regroup(tx.prepared_rows(tx.distinct_papers(abstracts), lemmas, stop_words))
+    known = F.exists("mixture", lambda share: share > 0)
+    return model.transform(docs).withColumn("topic", F.when(known, dominant_col()))
+
+
+def stored_topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the topics of all abstracts with the stored model, so papers without full text get one too."""
+    model = TopicModel.load(spark, join_path(fitted(spark, data_dir).stored_at, "model"))
+    tables = (load_table(spark, data_dir, name) for name in ("papers", "lemmas", "stop_words"))
+    return abstract_topics(model, *tables)
+
+
+def coherence(topics: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add to ``topics(n_topics, topic, words)`` how well the words of each occur together.
+
+    ``coherence`` is the mean of ``ln((D(u, v) + 1) / D(u))`` over all pairs
+    with ``u`` before ``v``; D counts the rows of ``docs(tokens)`` that hold the
+    words.  With fewer than two words it is NULL.
+    """
+
+    def pairs(words: str):
+        """Every word with itself and with each word after it."""
+        return F.flatten(
+            F.transform(words, lambda u, i: F.transform(F.slice(words, i + 1, F.size(words)), lambda v: F.struct(u.alias("u"), v.alias("v"))))
+        )
+
+    key = ["n_topics", "topic"]
+    all_words = topics.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("all_words"))
+    # The few topic words of a document are found once, then looked up per topic.
+    held = docs.crossJoin(F.broadcast(all_words)).select(F.array_intersect("all_words", "tokens").alias("held"))
+    present = held.crossJoin(F.broadcast(topics)).select(*key, F.array_intersect("words", "held").alias("present"))
+    counts = present.select(*key, F.inline(pairs("present"))).groupBy(*key, "u", "v").agg(F.count(F.lit(1)).alias("n"))
+    single = counts.where("u = v").select(*key, "u", F.col("n").alias("n_u"))
+    both = topics.select(*key, F.inline(pairs("words"))).where("u <> v").join(counts, [*key, "u", "v"], "left")
+    score = F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("n_u"))
+    means = both.join(single, [*key, "u"]).groupBy(*key).agg(F.avg(score).alias("coherence"))
+    return topics.join(means, key, "left").select(*key, "words", "coherence")
+
+
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coherence of every topic's top words, for models with several topic counts."""
+    tables = []
+    for k in COHERENCE_TOPIC_COUNTS:
+        words = fitted(spark, data_dir, k).model.top_words(TOP_WORDS, DESCRIBE_TERMS).groupBy("topic")
+        ordered = words.agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
+        numbers = spark.range(1, k + 1).select(F.lit(k).alias("n_topics"), F.col("id").cast("int").alias("topic"))
+        filled = F.coalesce("words", F.array().cast("array<string>")).alias("words")
+        tables.append(numbers.join(ordered, "topic", "left").select("n_topics", "topic", filled))
+    topics = write_table(reduce(DataFrame.unionByName, tables), run_dir(spark, "topic_coherence"), "topic_words")
+    return coherence(topics, prepared_corpus(spark, data_dir).tokens())

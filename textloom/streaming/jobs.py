@@ -12,8 +12,9 @@ result table through ``foreachBatch``:
 * Per-row jobs (prepared tokens, classifications) append only rows whose key
   is not yet in the output table, so a batch replayed after a failure adds
   nothing twice.
-* Sentence decoding keeps each sentence's steps in the state store and
-  appends a new version of a sentence's path whenever rows for it arrive.
+* Sentences are never tagged before they are complete.  Where the rows mark a
+  sentence's end, its steps wait in the state store and its path is appended
+  once; where they don't, steps are kept as a table and decoded at the end.
 
 A restart with the same checkpoint and output folders resumes where the last
 run stopped.  ``run_*`` functions take streaming DataFrames and folders; the
@@ -25,9 +26,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-import numpy as np
 import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,24 +34,18 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from textloom.operators import cleaning
 from textloom.operators import text as tx
-from textloom.operators.hmm import PATH_SCHEMA, HiddenMarkovModel, decode_group
+from textloom.operators.hmm import HiddenMarkovModel
 from textloom.operators.joins import broadcast_if_small
 from textloom.operators.naive_bayes import NaiveBayesModel
 from textloom.plans import oracle_statement
 from textloom.plans.corpus import TOP_INSTITUTIONS
 from textloom.plans.tagging import model_from_folder
 from textloom.session import join_path, run_dir
-from textloom.sources.tables import load_table, stream_table
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from textloom.sources.tables import load_table, path_exists, stream_table
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -83,7 +76,7 @@ def _append_snapshot(path: str):
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of the newest snapshot in a table written by ``_append_snapshot``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     snapshots = spark.read.parquet(path)
     newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
@@ -116,7 +109,7 @@ def _append_new(path: str, key: str, transform):
         spark = batch.sparkSession
         fresh = batch.dropDuplicates([key]).persist()
         try:
-            if _exists(spark, path):
+            if path_exists(spark, path):
                 keys = broadcast_if_small(fresh.select(key))
                 seen = spark.read.parquet(path).select(key).join(keys, key, "left_semi")
                 fresh_rows = fresh.join(seen, key, "left_anti")
@@ -283,89 +276,101 @@ def predicted_class_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sentence decoding -------------------------------------------------------------------
 
-DECODED_SCHEMA = PATH_SCHEMA + ", batch_id bigint"
-_SENTENCE_STATE = "positions array<int>, symbols array<int>, known array<boolean>, emits array<double>"
-
-
-def _sentence_updater(model: HiddenMarkovModel):
-    """State function: keep a sentence's steps, decode it whenever rows arrive."""
-    log_start, log_trans, states, n = model.log_start, model.log_trans, model.states, model.n_states
-
-    def update(key, frames, state):
-        if state.exists:
-            pos, sym, known, emits = state.get
-            pos, sym, known = list(pos), list(sym), list(known)
-            emits = list(emits)
-        else:
-            pos, sym, known, emits = [], [], [], []
-        for pdf in frames:
-            pos.extend(int(p) for p in pdf["position"])
-            nulls = pdf["symbol"].isna()
-            sym.extend(-1 if z else int(v) for v, z in zip(pdf["symbol"], nulls))
-            known.extend(not z for z in nulls)
-            for vec in pdf["log_emit"]:
-                emits.extend(float(x) for x in vec)
-        state.update((pos, sym, known, emits))
-        p = np.asarray(pos, dtype=np.int64)
-        e = np.asarray(emits, dtype=np.float64).reshape(-1, n)
-        order = np.argsort(p, kind="stable")
-        p, e = p[order], e[order]
-        keep = np.ones(len(p), dtype=bool)
-        keep[1:] = p[1:] != p[:-1]
-        p, e = p[keep], np.where(np.isnan(e[keep]), -np.inf, e[keep])
-        (_, _, path, _, best), = decode_group([e], log_start, log_trans)
-        yield pd.DataFrame(
-            {
-                "seq_id": np.full(len(p), key[0], dtype=np.int64),
-                "position": p.astype(np.int32),
-                "state": pd.array(states[path].astype(np.int32) if path is not None else [None] * len(p), dtype="Int32"),
-                "log_prob": np.full(len(p), best if best is not None else np.nan),
-            }
-        )
-
-    return update
-
-
-def run_tag_decode(observations: DataFrame, model: HiddenMarkovModel, out_path: str, checkpoint: str) -> None:
-    """Decode sentences whose rows arrive over several batches, interleaved.
-
-    Each sentence's steps are held in the streaming state store, keyed by
-    ``seq_id``, until more rows arrive; a batch re-decodes only the sentences
-    it touched and appends their paths as a new version, so the newest
-    version of a sentence covers every row read so far.  State and progress
-    live in the checkpoint, so a restart neither loses nor repeats rows.
-    """
-    n = model.n_states
-    rows = observations.select("seq_id", "position", "symbol").join(model.vectors(), "symbol", "left").select(
-        "seq_id",
-        "position",
-        "symbol",
-        F.coalesce(F.col("log_emit"), F.array_repeat(F.lit(float("nan")), n)).alias("log_emit"),
-    )
-    decoded = rows.groupBy("seq_id").applyInPandasWithState(
-        _sentence_updater(model), PATH_SCHEMA, _SENTENCE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    _run(_start(decoded.writeStream.outputMode("update").foreachBatch(_append_versions(out_path)), checkpoint))
+STEPS_SCHEMA = "seq_id bigint, position int, symbol int"
+
+
+def run_keep_steps(observations: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Keep arriving sentence steps as a table, each row exactly once across restarts."""
+    steps = observations.select("seq_id", "position", "symbol")
+    _run(_start(steps.writeStream.format("parquet").option("path", out_path), checkpoint))
 
 
-def decoded_sentences(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest decoding of every sentence."""
-    versions = read_or_empty(spark, out_path, DECODED_SCHEMA)
-    newest = versions.groupBy("seq_id").agg(F.max("batch_id").alias("batch_id"))
-    latest = versions.join(newest, ["seq_id", "batch_id"]).dropDuplicates(["seq_id", "position"])
-    return latest.select("seq_id", "position", "state", "log_prob")
+def decode_kept_steps(spark: SparkSession, model: HiddenMarkovModel, path: str) -> DataFrame:
+    """Decode every sentence of a table written by ``run_keep_steps``."""
+    return model.decode(spark.read.schema(STEPS_SCHEMA).parquet(path))
 
 
 def tag_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences whose end is not marked: decoded once, after all rows are read."""
     run = run_dir(spark, "tag_decode_stream")
-    out = join_path(run, "decoded_versions")
-    run_tag_decode(
-        stream_table(spark, data_dir, "observations"),
-        model_from_folder(spark, data_dir),
-        out,
-        join_path(run, "checkpoint"),
+    steps = join_path(run, "steps")
+    run_keep_steps(stream_table(spark, data_dir, "observations"), steps, join_path(run, "checkpoint"))
+    return decode_kept_steps(spark, model_from_folder(spark, data_dir), steps)
+
+
+# -- tagging a token feed ------------------------------------------------------------------
+
+TAGGED_SCHEMA = "seq_id bigint, completed_at timestamp_ntz, states array<int>, log_prob double"
+_WAITING = "positions array<int>, symbols array<int>, arrived array<bigint>, end int, published boolean"
+_COMPLETE = "seq_id bigint, completed bigint, symbols array<int>"
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def _complete_sentences(key, frames, state):
+    """Hold a sentence's tokens until none is missing up to its end, then return it once."""
+    positions, symbols, arrived, end, published = state.get if state.exists else ([], [], [], -1, False)
+    steps = dict(zip(positions, zip(symbols, arrived)))
+    for frame in frames:
+        if published:
+            continue
+        for position, symbol, at, is_last in frame[["position", "symbol", "at", "is_last"]].itertuples(index=False):
+            steps[int(position)] = (None if pd.isna(symbol) else int(symbol), int(at))
+            if is_last and position >= 0 and (end < 0 or position < end):
+                end = int(position)
+    if published:
+        return
+    if 0 <= end < len(steps) and all(position in steps for position in range(end + 1)):
+        symbols, arrived = zip(*(steps[position] for position in range(end + 1)))
+        state.update(([], [], [], end, True))
+        yield pd.DataFrame({"seq_id": [key[0]], "completed": [max(arrived)], "symbols": [list(symbols)]})
+    else:
+        symbols, arrived = zip(*steps.values())
+        state.update((list(steps), list(symbols), list(arrived), end, False))
+
+
+def run_feed_tagging(feed: DataFrame, model: HiddenMarkovModel, out_path: str, checkpoint: str) -> None:
+    """Append the best path of every sentence of ``feed`` once it is complete.
+
+    A sentence ends at its lowest position marked ``is_last`` and is complete
+    when every position from 0 to there has arrived, however late.  Only
+    positions, symbols and arrival times of unfinished sentences wait in the
+    state store; of a published one a mark stays, so re-sent tokens add nothing.
+    """
+    tokens = feed.select(
+        "seq_id", "position", "symbol", "is_last", F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, arrived_at)").alias("at")
+    )
+    complete = tokens.groupBy("seq_id").applyInPandasWithState(
+        _complete_sentences, _COMPLETE, _WAITING, "append", GroupStateTimeout.NoTimeout
     )
-    return decoded_sentences(spark, out)
+    append = _append_versions(out_path)
+
+    def tag(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            paths = model.decode(batch.select("seq_id", F.posexplode("symbols").alias("position", "symbol")))
+            ordered = F.array_sort(F.collect_list(F.struct("position", "state")))["state"]
+            tagged = paths.groupBy("seq_id").agg(ordered.alias("states"), F.first("log_prob").alias("log_prob"))
+            completed = F.expr(f"timestampadd(MICROSECOND, completed, {_EPOCH})").alias("completed_at")
+            states = F.when(F.col("log_prob").isNotNull(), F.col("states")).alias("states")
+            append(batch.join(tagged, "seq_id").select("seq_id", completed, states, "log_prob"), batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(_start(complete.writeStream.outputMode("append").foreachBatch(tag), checkpoint))
+
+
+def tagged_sentences(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per published sentence; a batch repeated after a failure counts once."""
+    return latest_versions(read_or_empty(spark, out_path, TAGGED_SCHEMA + ", batch_id bigint"), ["seq_id"])
+
+
+def token_feed_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag the sentences of ``token_feed`` as they become complete."""
+    run = run_dir(spark, "token_feed_tagging")
+    out = join_path(run, "tagged")
+    feed = stream_table(spark, data_dir, "token_feed")
+    run_feed_tagging(feed, model_from_folder(spark, data_dir), out, join_path(run, "checkpoint"))
+    return tagged_sentences(spark, out).select("seq_id", "completed_at", "states", "log_prob")
 
 
 def oracle_sql() -> dict[str, str]:
