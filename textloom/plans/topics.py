@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import text as tx
 from textloom.operators.topics import DEFAULT_TOPICS, TopicModel, dominant_topic as dominant_col
-from textloom.plans.text import PreparedCorpus, prepared_corpus
+from textloom.plans.text import PreparedCorpus, prepared_corpus, release_corpora
 from textloom.session import join_path, run_dir
 from textloom.sources import csv as csvio
 from textloom.sources.sinks import write_table
@@ -111,6 +111,12 @@ def fitted(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOPICS, weightin
     return _FITTED[key]
 
 
+def release_models() -> None:
+    """Forget every shared topic model and prepared corpus; later queries fit and prepare anew."""
+    _FITTED.clear()
+    release_corpora()
+
+
 def describe_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted(spark, data_dir).model.describe(DESCRIBE_TERMS)
 
