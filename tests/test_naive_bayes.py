@@ -6,7 +6,7 @@ import pytest
 
 from textloom.operators.naive_bayes import NaiveBayesModel
 
-# Five made-up training reviews (label 0 negative, 1 positive) and three test reviews.
+# A standard worked example: five training reviews (label 0 negative, 1 positive) and three test reviews.
 TRAIN = [
     (0, "just plain boring", 0),
     (1, "entirely predictable and lacks energy", 0),
