@@ -19,6 +19,7 @@ stay even.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -75,6 +76,15 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in few bytes: nearly all of a block's are 0 or 1."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def _unpacked(page: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(page), np.int64)
+
+
 def _counted(ranges: int) -> Callable[[pa.Table], pa.Table]:
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
@@ -89,7 +99,7 @@ def _counted(ranges: int) -> Callable[[pa.Table], pa.Table]:
         target = np.bincount(np.searchsorted(grams, wanted), minlength=len(grams))
         cuts = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         pages = [
-            (i, grams[a:b].tobytes(), background[a:b].astype(np.int64).tobytes(), target[a:b].astype(np.int64).tobytes())
+            (i, grams[a:b].tobytes(), _packed(background[a:b]), _packed(target[a:b]))
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a
         ]
@@ -114,8 +124,8 @@ def _summed(pages: pa.Table) -> pa.Table:
     for name in ("background", "target"):
         totals = np.zeros(len(grams), dtype=np.int64)
         for place, counts in zip(places, pages[name].to_pylist()):
-            totals[place] += np.frombuffer(counts, np.int64)
-        columns[name] = pa.array([totals[place].tobytes() for place in places], pa.binary())
+            totals[place] += _unpacked(counts)
+        columns[name] = pa.array([_packed(totals[place]) for place in places], pa.binary())
     return pa.table(columns)
 
 
@@ -126,7 +136,8 @@ def _scored(n_background: int, n_target: int) -> Callable[[pa.Table, pa.Table],
         n = np.diff(rows)
         grams = _distinct(np.concatenate([word, pair, np.full(min(len(word), 1), _START)]))[0]
         pages = pages.sort_by("range")
-        counts = [np.frombuffer(b"".join(pages[name].to_pylist()), np.int64) for name in ("background", "target")]
+        none = np.zeros(0, dtype=np.int64)
+        counts = [np.concatenate([none, *map(_unpacked, pages[name].to_pylist())]) for name in ("background", "target")]
         word_at, pair_at = np.searchsorted(grams, word), np.searchsorted(grams, pair)
         before_at = np.concatenate([[0], word_at[:-1]])[: len(word_at)]
         before_at[rows[:-1][n > 0]] = np.searchsorted(grams, _START)
@@ -161,7 +172,7 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
     marked = docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left")
     marked = marked.select(F.col("doc_id").cast("bigint"), "text", "target")
     blocks = marked.mapInArrow(_blocked, "block bigint, doc_id bigint, text string, target boolean, n_words bigint")
-    blocks = space.keep(blocks, "blocks")
+    blocks = space.keep(blocks, "blocks", compression="zstd")
     n_background, n_target = (n or 0 for n in blocks.agg(F.sum("n_words"), F.expr("sum(n_words) filter (where target)")).first())
 
     texts = blocks.select("block", "doc_id", "text", "target").groupBy("block")

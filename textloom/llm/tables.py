@@ -27,8 +27,9 @@ class Workspace:
         self.path = run_dir(spark, job)
         self._n = 0
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        """Write a table, with the given options of the Parquet writer, and read it back."""
         self._n += 1
         path = f"{self.path}/{self._n:03d}-{name}"
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
