@@ -76,13 +76,14 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts in few bytes: nearly all of a block's are 0 or 1."""
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: first the lowest byte of each, then the next, so that zeros lie together."""
+    return zlib.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T), 1)
 
 
 def _unpacked(page: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(page), np.int64)
+    places = np.frombuffer(zlib.decompress(page), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view("<i8").reshape(-1)
 
 
 def _counted(ranges: int) -> Callable[[pa.Table], pa.Table]:
@@ -99,7 +100,8 @@ def _counted(ranges: int) -> Callable[[pa.Table], pa.Table]:
         target = np.bincount(np.searchsorted(grams, wanted), minlength=len(grams))
         cuts = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         pages = [
-            (i, grams[a:b].tobytes(), _packed(background[a:b]), _packed(target[a:b]))
+            # Sorted hashes are close together, so their steps take fewer bytes.
+            (i, _packed(np.diff(grams[a:b], prepend=np.uint64(0))), _packed(background[a:b]), _packed(target[a:b]))
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a
         ]
@@ -117,7 +119,7 @@ def _counted(ranges: int) -> Callable[[pa.Table], pa.Table]:
 
 def _summed(pages: pa.Table) -> pa.Table:
     """The pages of one range, with the counts of the whole corpus in place of each block's own."""
-    parts = [np.frombuffer(page, np.uint64) for page in pages["grams"].to_pylist()]
+    parts = [np.cumsum(_unpacked(page).view(np.uint64)) for page in pages["grams"].to_pylist()]
     grams = _distinct(np.concatenate(parts))[0]
     places = [np.searchsorted(grams, part) for part in parts]
     columns = {"block": pages["block"], "range": pages["range"]}
