@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash signatures.
 
 Every text becomes its set of word shingles.  Of 1024 minima over that set the
-signature keeps the two lowest bits each, packed into 64-bit words; the
+signature keeps two well-mixed bits each, packed into 64-bit words; the
 first 128 minima also give 32 band keys.  Texts with a band key in common are
 candidates.  The share of equal two-bit values, corrected for the quarter that
 agrees by chance, estimates a candidate's similarity, and the full shingle
@@ -40,9 +40,9 @@ MINIMA = 1024
 BITS = 2
 CODE_WORDS = MINIMA * BITS // 64
 
-# A pair at the threshold has an estimate below this less than once in ten thousand times:
-# it lies 3.7 standard deviations (0.0163 each) under 0.75.
-LEAST_ESTIMATE = 0.69
+# A pair at the threshold has an estimate below this less than once in a hundred million times:
+# it lies 6.1 standard deviations (0.0163 each) under 0.75.
+LEAST_ESTIMATE = 0.65
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -65,21 +65,25 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, ends = words.shingle_sets(block["text"], SHINGLE_WORDS)
             sizes = np.diff(ends)
             some = np.flatnonzero(sizes)
-            minima = np.zeros((block.num_rows, MINIMA), dtype=np.uint32)
+            keyed = np.zeros((block.num_rows, BANDS * ROWS_PER_BAND), dtype=np.uint64)
+            low = np.zeros((block.num_rows, MINIMA), dtype=np.uint8)
             set_hash = np.zeros((block.num_rows, 2), dtype=np.uint64)
             if len(some):
                 first = ends[:-1][some]
                 short = (shingles >> np.uint64(32)).astype(np.uint32)
                 for k in range(MINIMA):
-                    minima[some, k] = np.minimum.reduceat(short * _FACTORS[k] + _TERMS[k], first)
+                    minima = np.minimum.reduceat(short * _FACTORS[k] + _TERMS[k], first).astype(np.uint64)
+                    if k < keyed.shape[1]:
+                        keyed[some, k] = minima
+                    # Unmixed, the low bits of two shingles would agree for all minima or for none.
+                    low[some, k] = words.mix(minima) & np.uint64(3)
                 set_hash[some, 0] = np.add.reduceat(shingles, first)
                 set_hash[some, 1] = np.add.reduceat(words.mix(shingles + np.uint64(1)), first)
-            keyed = minima[:, : BANDS * ROWS_PER_BAND].reshape(-1, BANDS, ROWS_PER_BAND).astype(np.uint64)
+            keyed = keyed.reshape(-1, BANDS, ROWS_PER_BAND)
             keys = np.zeros((block.num_rows, BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS_PER_BAND):
                 keys = words.mix(keys + keyed[:, :, row])
-            low = minima & np.uint32(3)
-            bits = np.stack([low >> np.uint32(1), low & np.uint32(1)], axis=2).astype(np.uint8).reshape(block.num_rows, -1)
+            bits = np.stack([low >> np.uint8(1), low & np.uint8(1)], axis=2).reshape(block.num_rows, -1)
             codes = np.packbits(bits, axis=1).view(np.int64)
             names = [f"{a:016x}{b:016x}" if n else None for (a, b), n in zip(set_hash.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays(
