@@ -2,11 +2,11 @@
 
 Mail addresses, network addresses, card and phone numbers are found by their
 form.  They are also the seeds of a bootstrap: the two words before a seed are
-a lexical pattern, and patterns and the numbers that follow them form a graph.
-A pattern is trusted as far as what follows it is trusted, and a number as far
-as the patterns before it are; both are scored in turn.  Patterns that end
-with a high confidence mark the numbers after them as identifiers, whatever
-their form.
+a lexical pattern, and patterns and the words with a digit that follow them form
+a graph.  A pattern is trusted as far as what follows it is trusted, and a word
+as far as the best pattern before it is; both are scored in turn.  Patterns that
+end with a high confidence mark the words with a digit after them as
+identifiers, whatever their form.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ EMAIL = rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A word with a digit in it and five or more letters or digits.
-NUMBERED = r"(?<![\p{L}\p{N}_-])[A-Z]{0,4}+[0-9][A-Za-z0-9-]{4,40}+(?![\p{L}\p{N}_-])"
+# A whole word of letters, digits, hyphens and underscores with a digit in it.  Marks between two
+# digits belong to it, as in 12/345/678, so that no identifier is found in part.
+INSIDE = r"\p{L}\p{M}\p{N}_\-"
+NUMBERED = (
+    rf"(?<![{INSIDE}])[\p{{L}}\p{{M}}\p{{Nl}}\p{{No}}_\-]*+\p{{Nd}}[{INSIDE}]*+"
+    rf"(?:(?<=\p{{Nd}})[.,:/](?=\p{{Nd}})[{INSIDE}]++)*+"
+)
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -96,10 +101,10 @@ def trusted_patterns(mentions: DataFrame, space: Workspace) -> DataFrame:
         patterns = space.keep(patterns, "patterns")
         if last:
             scored = edges.join(patterns, "pattern")
-            # Independent patterns add up: one minus the chance that all of them are wrong.
-            doubt = scored.groupBy("value").agg(F.exp(F.sum(F.log(1 - F.col("confidence")))).alias("doubt"))
-            trust = edges.join(space.keep(doubt, "instances"), "value").select(
-                "pattern", "value", F.when(F.col("seed"), 1.0).otherwise(1 - F.col("doubt")).alias("trust")
+            # The best pattern counts. In a sum, numbers such as 5 would gain trust from many weak patterns.
+            best = scored.groupBy("value").agg(F.max("confidence").alias("best"))
+            trust = edges.join(space.keep(best, "instances"), "value").select(
+                "pattern", "value", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("trust")
             )
     return patterns.where(F.col("confidence") >= TRUSTED)
 
@@ -115,7 +120,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text")).withColumn("known", known_spans(F.col("text")))
     numbered = match_spans(
-        F.col("text"), NUMBERED, IDENTIFIER, lambda match: F.lit(True), F.col("text").rlike("[0-9][A-Za-z0-9-]{4}")
+        F.col("text"), NUMBERED, IDENTIFIER, lambda match: F.lit(True), F.col("text").rlike(r"\p{Nd}")
     )
     free = F.filter(
         numbered, lambda n: ~F.exists("known", lambda k: (k["start"] < n["end"]) & (n["start"] < k["end"]))
