@@ -37,8 +37,12 @@ NUMBERED = (
 
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-CONTEXT_CHARACTERS = 48
-CONTEXT = r"(?:^|\s)(\S{1,24}\s\S{1,23})\s?$"
+SPACE = r"[\s\p{Z}]"
+CONTEXT = r"(?<=[\s\p{Z}])([^\s\p{Z}]++[\s\p{Z}]++[^\s\p{Z}]++)[\s\p{Z}]*+$"
+# The two words are looked for in so many characters first, then in all the text before the span.
+NEAR = (64, 1024, 16_384)
+# Longer patterns are kept as a digest.
+LONG_PATTERN = 64
 ROUNDS = 3
 TRUSTED = 0.8
 # A pattern needs this many different things after it; the imaginary untrusted one holds down rare patterns.
@@ -78,10 +82,23 @@ def known_spans(text: Column) -> Column:
 
 
 def _with_context(text: Column, span: Column) -> Column:
-    """A span with the two words before it, in lower case; NULL unless both are there."""
-    begin = F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0))
-    before = F.regexp_extract(F.lower(F.substring(text, begin + 1, span["start"] - begin)), CONTEXT, 1)
-    return F.struct(span.alias("span"), F.nullif(before, F.lit("")).alias("pattern"))
+    """A span with the two words before it, in lower case; NULL unless both are there.
+
+    White space of any length and kind counts as one space.
+    """
+
+    def within(characters: Column) -> Column:
+        begin = F.greatest(span["start"] - characters, F.lit(0))
+        # The start of the text ends a word like white space does.
+        edge = F.when(begin == 0, " ").otherwise("")
+        before = F.concat(edge, F.substring(text, begin + 1, span["start"] - begin))
+        return F.nullif(F.regexp_extract(before, CONTEXT, 1), F.lit(""))
+
+    farther = [F.when(span["start"] > near, within(F.lit(after))) for near, after in zip(NEAR, NEAR[1:])]
+    last = F.when(span["start"] > NEAR[-1], within(span["start"]))
+    found = F.lower(F.regexp_replace(F.coalesce(within(F.lit(NEAR[0])), *farther, last), f"{SPACE}+", " "))
+    pattern = F.when(F.char_length(found) > LONG_PATTERN, F.sha2(found, 256)).otherwise(found)
+    return F.struct(span.alias("span"), pattern.alias("pattern"))
 
 
 def trusted_patterns(mentions: DataFrame, space: Workspace) -> DataFrame:
