@@ -52,19 +52,36 @@ def plain_url(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(path_of(url), "/$", ""), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, with its ``.`` and ``..`` steps taken."""
+    parts = F.split(path, "/")
+
+    def step(kept: Column, part: Column) -> Column:
+        above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == ".", kept).when(part == "..", above).otherwise(F.concat(kept, F.array(part)))
+
+    taken = F.array_join(F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step), "/")
+    return F.concat(taken, F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(url, target)``: the canonical link and the redirect in each page's html, made absolute.
 
-    Links without a host belong to the page's own host; a path that does not
-    start with ``/`` is taken as one below the host.
+    Links without a host belong to the page's own host.  A path that does not
+    start with ``/`` begins in the folder of the page, and a link that is only
+    a query or a fragment keeps the page's path.
     """
     links = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
     found = pages.select("url", links.alias("href")).where("href <> ''")
     site = F.concat(F.regexp_extract("url", r"^(.*?://)", 1), host_of(F.col("url")))
-    local = F.concat(site, F.regexp_replace("href", "^/?", "/"))
+    own = F.when(path_of(F.col("url")) == "", "/").otherwise(path_of(F.col("url")))
+    path, rest = (F.regexp_extract("href", r"(?s)^([^?#]*)(.*)$", part) for part in (1, 2))
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_replace(own, "[^/]*$", ""), path))
+    local = F.concat(site, F.when(path == "", own).otherwise(_without_dots(full)), rest)
     target = (
-        F.when(F.col("href").contains("://"), F.col("href"))
+        F.when(F.col("href").rlike("^[^/?#]*://"), F.col("href"))
         .when(F.col("href").startswith("//"), F.concat(F.lit("http:"), F.col("href")))
+        .when(F.col("href").startswith("#"), F.col("url"))
         .otherwise(local)
     )
     return found.select("url", target.alias("target"))
