@@ -22,8 +22,6 @@ from textloom.llm.tables import Workspace, documents
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 SAMPLE_ROWS = 500
-# Window keys hold a word's position in this many bits, enough for 67 million words a text.
-POSITION_BITS = 26
 
 
 def words_of(text: Column) -> Column:
@@ -48,26 +46,24 @@ def _with_value(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in an array of words.
 
-    Windows are sorted by a hash with their position in its low bits, so equal
-    windows become neighbours; neighbours count when their words are equal.
+    Windows are sorted by their hash and then their position, so equal windows
+    become neighbours; neighbours count when their words are equal.
     """
-    low = (1 << POSITION_BITS) - 1
     windows = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     keys = F.transform(
         windows,
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.lit(~low)).bitwiseOR(i),
+        lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
     )
 
-    def position(key: Column) -> Column:
-        return key.bitwiseAND(F.lit(low)).cast("int")
-
     def covered(ordered: Column) -> Column:
         """Words in the windows whose key is followed by that of an equal window, and in those windows."""
-        pairs = F.filter(
-            F.transform(ordered, lambda key, i: F.when(key.bitwiseXOR(F.get(ordered, i + 1)).between(0, low), i)),
-            lambda i: i.isNotNull(),
+        places = F.filter(
+            F.transform(
+                ordered,
+                lambda key, i: F.when(key["hash"] == F.get(ordered, i + 1)["hash"], F.array(key["at"], F.get(ordered, i + 1)["at"])),
+            ),
+            lambda p: p.isNotNull(),
         )
-        places = F.transform(pairs, lambda i: F.array(position(F.get(ordered, i)), position(F.get(ordered, i + 1))))
         equal = F.filter(
             places, lambda p: F.slice(words, p[0] + 1, 3) == F.slice(words, p[1] + 1, 3)
         )
