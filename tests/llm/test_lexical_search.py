@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from importlib import resources
 
 import pytest
 
@@ -37,8 +36,8 @@ def ranked(items, docs, k):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = resources.files("textloom.llm").joinpath("best_documents.sql").read_text()
-    assert_same_rows(lexical_search.best_documents(spark, data_dir), duck(data_dir).execute(sql).fetchdf())
+    want = duck(data_dir).execute(lexical_search.best_documents_sql()).fetchdf()
+    assert_same_rows(lexical_search.best_documents(spark, data_dir), want)
 
 
 @pytest.mark.parametrize("block_queries", [1, 100])

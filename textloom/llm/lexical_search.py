@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from importlib import resources
 from itertools import chain
 
 import ahocorasick
@@ -214,3 +215,8 @@ def search(items: DataFrame, docs: DataFrame, k: int = RESULTS_PER_QUERY) -> Dat
 def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten documents that answer each benchmark item best."""
     return search(load_table(spark, data_dir, "benchmark"), documents(spark, data_dir, "doc_id", "text"))
+
+
+def best_documents_sql() -> str:
+    """A DuckDB statement of the same result, from all pairs of items and documents that share a term."""
+    return resources.files(__package__).joinpath("best_documents.sql").read_text()
