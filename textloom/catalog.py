@@ -55,6 +55,8 @@ BATCH = {
     "tag_model_profile": tagging.tag_model_profile,
     "sentence_profile": tagging.sentence_profile,
     "impossible_sentences": tagging.impossible_sentences,
+    "tag_confidence": tagging.tag_confidence,
+    "tag_model_refit_job": tagging.tag_model_refit_job,
     "tokenize": text.tokenize,
     "lemmatize": text.lemmatize,
     "normalize_tokens": text.normalize_tokens,
@@ -78,7 +80,9 @@ BATCH = {
     "topic_terms_tf_weighting": topics.topic_terms_tf_weighting,
     "stored_topic_model_job": topics.stored_topic_model_job,
     "topic_coherence": topics.topic_coherence,
+    "nmf_topics_job": topics.nmf_topics_job,
     "bigram_scores": text.bigram_scores,
+    "related_papers_job": text.related_papers_job,
     "institution_collaborations": corpus.institution_collaborations,
 }
 

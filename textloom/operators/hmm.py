@@ -354,6 +354,7 @@ class HiddenMarkovModel:
         self.log_start = _log(start_p)
         self.log_trans = _log(trans_p)
         self._index = spark.createDataFrame([(int(s), i) for i, s in enumerate(self.states)], "state int, idx int")
+        self._cached = None
         self._vectors = None
         self.vectors_broadcast = False
 
@@ -379,11 +380,17 @@ class HiddenMarkovModel:
     def vectors(self) -> DataFrame:
         """The emission vectors, cached, broadcast when within bound."""
         if self._vectors is None:
-            vectors = self.emission_vectors().cache()
-            self._vectors = broadcast_if_small(vectors)
-            self.vectors_broadcast = self._vectors is not vectors
+            self._cached = self.emission_vectors().cache()
+            self._vectors = broadcast_if_small(self._cached)
+            self.vectors_broadcast = self._vectors is not self._cached
         return self._vectors
 
+    def release(self) -> None:
+        """Free the cached emission vectors; they are computed again when needed."""
+        if self._cached is not None:
+            self._cached.unpersist()
+        self._cached = self._vectors = None
+
     def steps(self, observations: DataFrame, keys: list[str]) -> DataFrame:
         """Observation rows with their emission vectors, partitioned by ``keys``.
 

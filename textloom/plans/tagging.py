@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from textloom.operators.hmm import HiddenMarkovModel
 from textloom.operators.joins import broadcast_if_small
+from textloom.operators.posteriors import ObservedSentences, refit, state_confidence
 from textloom.session import run_dir
 from textloom.sources.sinks import write_table
 from textloom.sources.tables import load_table
 
+REFIT_ROUNDS = 10
+
 # A state whose totals exceed 1 by more than this is flagged.
 TOTAL_SLACK = 1e-9
 
@@ -171,3 +174,28 @@ def tag_model_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_table(profile, out, "state_profile")
     write_table(flag_model_states(stored), out, "flagged_states")
     return stored
+
+
+def tag_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's most probable state over all paths of its sentence, to find tags worth checking."""
+    sentences = ObservedSentences(_observations(spark, data_dir), run_dir(spark, "tag_confidence"))
+    return state_confidence(model_from_folder(spark, data_dir), sentences)
+
+
+def model_rows(model: HiddenMarkovModel) -> DataFrame:
+    """``(part, state, target, prob)``: the three tables of a model as one."""
+    none = F.lit(None).cast("int")
+    return (
+        model.start.select(F.lit("start").alias("part"), "state", none.alias("target"), "prob")
+        .union(model.transition.select(F.lit("transition"), "from_state", "to_state", "prob"))
+        .union(model.emission.select(F.lit("emission"), "state", "symbol", "prob"))
+    )
+
+
+def tag_model_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the tagging model to the observed sentences and write its three tables.
+
+    They are in the folder of the last round, in the form of the given ones.
+    """
+    out = run_dir(spark, "tag_model_refit")
+    return model_rows(refit(model_from_folder(spark, data_dir), ObservedSentences(_observations(spark, data_dir), out), REFIT_ROUNDS, out))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import features as feat
 from textloom.operators import text as tx
+from textloom.operators.related import related_documents
 from textloom.session import run_dir
 from textloom.sources.sinks import write_table
 from textloom.sources.tables import load_table, table_versions
@@ -218,3 +219,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def bigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring prepared words, scored by how much more often than chance they meet."""
     return feat.bigram_scores(prepared_corpus(spark, data_dir).tokens(), run_dir(spark, "bigram_scores"))
+
+
+def related_papers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten papers whose text is most similar to each paper's, as suggestions for further reading."""
+    return related_documents(prepared_corpus(spark, data_dir).tfidf(), run_dir(spark, "related_papers"))

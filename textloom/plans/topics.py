@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators import text as tx
+from textloom.operators.factorisation import factorised
 from textloom.operators.topics import DEFAULT_TOPICS, TopicModel, dominant_topic as dominant_col
 from textloom.plans.text import PreparedCorpus, prepared_corpus, release_corpora
 from textloom.session import join_path, run_dir
@@ -302,3 +303,8 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.append(numbers.join(ordered, "topic", "left").select("n_topics", "topic", filled))
     topics = write_table(reduce(DataFrame.unionByName, tables), run_dir(spark, "topic_coherence"), "topic_words")
     return coherence(topics, prepared_corpus(spark, data_dir).tokens())
+
+
+def nmf_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics by non-negative matrix factorisation, to set beside the probabilistic ones."""
+    return factorised(prepared_corpus(spark, data_dir).tfidf(), run_dir(spark, "nmf_topics"))
