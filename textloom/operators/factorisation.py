@@ -23,10 +23,11 @@ from textloom.sources.sinks import write_table
 
 TOPICS = 10
 # A round that lowers the error by less than this share of V's sum of squares is the last.
-TOLERANCE = 2e-5
-MAX_ROUNDS = 200
-SWEEPS = 500
-SWEEP_TOLERANCE = 1e-10
+TOLERANCE = 1e-4
+MAX_ROUNDS = 100
+# Sweeps over the coordinates of one side end when none moves by more than this share of the largest.
+SWEEPS = 200
+SWEEP_TOLERANCE = 1e-6
 
 
 def non_negative(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -77,14 +78,14 @@ def fit_term_weights(vectors: DataFrame, n_terms: int, k: int) -> np.ndarray:
     # Each topic starts as the sum of a share of the documents.
     entries = vectors.select(F.pmod(F.xxhash64("source_id"), F.lit(k)).alias("topic"), F.inline(F.arrays_zip("terms", "weights")))
     found = np.zeros((k, n_terms))
-    for topic, term, weight in entries.groupBy("topic", "terms").agg(F.sum("weights")).collect():
-        found[topic, term] = weight
+    topic, term, weight = entries.groupBy("topic", "terms").agg(F.sum("weights")).toArrow().columns
+    found[topic.to_numpy(), term.to_numpy()] = weight.to_numpy()
     error = np.inf
     for _ in range(MAX_ROUNDS):
         sums = np.zeros((k + n_terms, k))
         passed = vectors.mapInArrow(_products(found), "row int, topic int, value double")
-        for row, topic, value in passed.groupBy("row", "topic").agg(F.sum("value")).collect():
-            sums[row, topic] = value
+        row, topic, value = passed.groupBy("row", "topic").agg(F.sum("value")).toArrow().columns
+        sums[row.to_numpy(), topic.to_numpy()] = value.to_numpy()
         products, targets = sums[:k], sums[k:]
         found = non_negative(products, targets).T
         before, error = error, whole - 2 * (found * targets.T).sum() + (products * (found @ found.T)).sum()
