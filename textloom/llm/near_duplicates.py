@@ -12,9 +12,12 @@ The work stays in proportion to the documents, however many copies one has:
 * Texts with equal sets are one class from the start.
 * First, each class is compared only with the best of the smallest classes in
   its bands.  That joins most copies of a text into one component.
-* Then, within each band, only classes of different components are compared,
-  by their packed signatures, inside the join.  Only pairs that can reach the
-  threshold leave it.
+* Those pairs also show which classes lie close together, in clusters.  Within
+  a cluster, the classes outside its largest component are compared with all
+  others, block by block inside a task, so no pair becomes a row.
+* Then, within each band, only classes of different components and clusters are
+  compared, by their packed signatures, inside the join.  Only pairs that can
+  reach the threshold leave it.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ ROWS_PER_BAND = 4
 MINIMA = 1024
 BITS = 2
 CODE_WORDS = MINIMA * BITS // 64
+# Classes of a cluster that one task compares with as many others.
+CLUSTER_BLOCK = 2048
 
 # A pair at the threshold has an estimate below this less than once in a hundred million times:
 # it lies 6.1 standard deviations (0.0163 each) under 0.75.
@@ -175,10 +180,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.max_by("first", "estimate").alias("a"))
     )
-    links = confirm(space.keep(best.select("a", F.col("id").alias("b")), "first-pairs"), docs, space)
+    close = space.keep(best.select("a", F.col("id").alias("b")), "first-pairs")
+    clusters = space.keep(connected_components(close, space).toDF("id", "cluster"), "clusters")
+    links = confirm(close, docs, space)
     found = space.keep(connected_components(links, space), "first-components")
 
-    pairs = _pairs_between_components(shared, codes, found, space)
+    links = links.union(_links_within_clusters(clusters, found, codes, docs, space))
+    found = space.keep(connected_components(links, space), "second-components")
+
+    pairs = _pairs_between_components(shared, codes, found, clusters, space)
     links = links.union(confirm(pairs, docs, space))
     components = space.keep(connected_components(links, space), "components")
 
@@ -190,15 +200,76 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_components(shared: DataFrame, codes: DataFrame, found: DataFrame, space: Workspace) -> DataFrame:
-    """Pairs of classes that share a band, lie in different components and may reach the threshold.
+def _compare_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Links between the classes of two tables that lie in different components."""
+    sides = []
+    for table in (left, right):
+        texts = table["text"].combine_chunks()
+        codes = np.stack([table[f"c{i}"].to_numpy() for i in range(CODE_WORDS)], axis=1).view(np.uint64)
+        sides.append((table["id"].to_numpy(), table["component"].to_numpy(), codes, *words.shingle_sets(texts, SHINGLE_WORDS)))
+    (ids, components, codes, sets, ends), (others, other_components, other_codes, other_sets, other_ends) = sides
+    pairs_of_bits = np.uint64(6148914691236517205)
+    # The most differing values that still give the least estimate.
+    most = MINIMA * (1 - 0.5**BITS - LEAST_ESTIMATE * (1 - 0.5**BITS))
+    found = []
+    for row, id_ in enumerate(ids):
+        differing = other_codes ^ codes[row]
+        differing = np.bitwise_count((differing | (differing >> np.uint64(1))) & pairs_of_bits).sum(axis=1, dtype=np.int64)
+        mine = sets[ends[row] : ends[row + 1]]
+        for other in np.flatnonzero((differing <= most) & (other_components != components[row])):
+            theirs = other_sets[other_ends[other] : other_ends[other + 1]]
+            places = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+            common = np.count_nonzero(mine[places] == theirs)
+            if 100 * common >= SIMILARITY_PERCENT * (len(mine) + len(theirs) - common):
+                found.append((min(id_, others[other]), max(id_, others[other])))
+    pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _links_within_clusters(clusters: DataFrame, found: DataFrame, codes: DataFrame, docs: DataFrame, space: Workspace) -> DataFrame:
+    """``(a, b)``: links of classes outside their cluster's largest component to all others of the cluster."""
+    placed = clusters.join(found.withColumnRenamed("node", "id"), "id", "left")
+    placed = space.keep(placed.select("id", "cluster", F.coalesce("component", "id").alias("component")), "clustered")
+    sizes = (
+        placed.groupBy("cluster", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cluster")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("together"))
+        .where("n > together")
+    )
+    blocks = [F.ceil(F.col(n) / CLUSTER_BLOCK).cast("int").alias(name) for n, name in (("n", "blocks"), ("outside", "outer_blocks"))]
+    sizes = space.keep(sizes.withColumn("outside", F.expr("n - together")).select("cluster", "largest", *blocks), "open-clusters")
+    members = placed.join(sizes, "cluster")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    texts = texts.join(broadcast_if_small(space.keep(members.select("id"), "clustered-ids")), "id", "left_semi")
+    members = members.join(texts.dropDuplicates(["id"]), "id").join(codes.drop("bands"), "id")
+    members = space.keep(members, "clustered-texts")
+
+    def numbered(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        """Every row once for each block of the other side."""
+        number = F.pmod(F.xxhash64("id"), F.col(n_own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)).alias(other)
+        return rows.select("cluster", number, every, "id", "component", "text", *(f"c{i}" for i in range(CODE_WORDS)))
+
+    outer = numbered(members.where("component <> largest"), "outer", "outer_blocks", "inner", "blocks")
+    inner = numbered(members, "inner", "blocks", "outer", "outer_blocks")
+    key = ["cluster", "outer", "inner"]
+    compared = outer.groupBy(*key).cogroup(inner.groupBy(*key)).applyInArrow(_compare_blocks, "a bigint, b bigint")
+    return space.keep(compared.distinct(), "cluster-links")
+
+
+def _pairs_between_components(
+    shared: DataFrame, codes: DataFrame, found: DataFrame, clusters: DataFrame, space: Workspace
+) -> DataFrame:
+    """Pairs of classes that share a band, lie in different components and clusters and may reach the threshold.
 
     In every band the members outside its largest component are compared with
     all members of other components, so copies that are already together cost
     nothing more.
     """
-    placed = shared.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
-    placed = space.keep(placed.select("band", "id", F.coalesce("component", "id").alias("component")), "placed-members")
+    placed = shared.select("band", "id").join(found.withColumnRenamed("node", "id"), "id", "left").join(clusters, "id", "left")
+    placed = placed.select("band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("cluster", "id").alias("cluster"))
+    placed = space.keep(placed, "placed-members")
     largest = (
         placed.groupBy("band", "component")
         .agg(F.count("*").alias("n"))
@@ -213,6 +284,7 @@ def _pairs_between_components(shared: DataFrame, codes: DataFrame, found: DataFr
         y,
         (F.col("x.band") == F.col("y.band"))
         & (F.col("x.component") != F.col("y.component"))
+        & (F.col("x.cluster") != F.col("y.cluster"))
         & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
         & (estimated_similarity("x", "y") >= LEAST_ESTIMATE)
         # A pair meets in every band it shares; the smallest key stands for all.
