@@ -35,8 +35,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # Pieces that one query encodes, pieces whose tokens a worker remembers, and ids that one query decodes.
-PIECES_PER_QUERY = 60_000
-REMEMBERED_PIECES = 600_000
+PIECES_PER_QUERY = 20_000
+REMEMBERED_PIECES = 200_000
 # Longer pieces are encoded by the query that contracts many pairs at a time.
 LONG_PIECE_BYTES = 64
 IDS_PER_QUERY = 1_000_000
