@@ -4,7 +4,9 @@ Texts are cut into pieces by the split pattern that belongs to the rank files.
 Inside each Spark task a DuckDB query encodes the distinct pieces: its rows are
 (piece, position, token) and start from single bytes.  Every step joins
 neighbouring tokens with the merge table and contracts the leftmost pair of
-lowest rank in each piece, until no piece has a pair left to merge.  Decoding
+lowest rank in each piece, until no piece has a pair left to merge.  Pieces are
+first cut between bytes that are neighbours in no token of the vocabulary: no
+merge can cross such a place, so both sides encode on their own.  Decoding
 joins token ids with the vocabulary and concatenates their bytes in order.
 """
 
@@ -66,15 +68,15 @@ WITH RECURSIVE steps AS (
     UNION ALL
     (
     WITH neighbours AS (
-        SELECT piece, position, token, CASE WHEN lead(piece) OVER () = piece THEN lead(token) OVER () END AS next
-        FROM steps WHERE open
+        SELECT piece, position, token, CASE WHEN lead(piece) OVER place = piece THEN lead(token) OVER place END AS next
+        FROM steps WHERE open WINDOW place AS (ORDER BY position)
     ), pairs AS (
         SELECT n.piece, n.position, n.token, m.merged, m.careful
         FROM neighbours n LEFT JOIN merges m ON m.pair = (n.token::BIGINT << 32) + n.next
     ), best AS (
         SELECT piece AS of_piece, min((merged::BIGINT << 32) + position) AS best FROM pairs GROUP BY piece
     ), {chosen}, contracted AS (
-        SELECT *, lag(joined, 1, false) OVER () AS taken FROM chosen
+        SELECT *, lag(joined, 1, false) OVER (ORDER BY position) AS taken FROM chosen
     )
     SELECT piece, position, CASE WHEN joined THEN merged ELSE token END, open FROM contracted WHERE NOT taken
     )
@@ -90,22 +92,29 @@ ENCODE_PIECES = _ENCODE.format(
     )"""
 )
 
-# For long pieces, which would take as many steps as they have pairs: contracts all occurrences of the
-# lowest pair at once, every other one where they overlap.
+# For long pieces, which would take as many steps as they have pairs: contracts every pair with none of lower
+# rank within `reach` tokens, twice the length of the longest token.  A merge that takes one of its tokens first,
+# or one of those that join it at once, would have to come from such a pair.  Of overlapping pairs of equal rank
+# every other one is contracted; a careful pair waits for those of equal rank before it.
 ENCODE_LONG_PIECES = _ENCODE.format(
     chosen="""lowest AS (
-        SELECT piece, position, token, merged, best IS NOT NULL AS open, row_number() OVER () AS row,
-            coalesce(merged = best >> 32 AND (NOT careful OR position = best & 4294967295), false) AS lowest
+        SELECT piece, position, token, merged, best IS NOT NULL AS open, row_number() OVER (ORDER BY position) AS row,
+            merged IS DISTINCT FROM lag(merged) OVER (ORDER BY position) AS fresh,
+            coalesce(merged <= min(merged) OVER (ORDER BY position ROWS BETWEEN $reach PRECEDING AND $reach FOLLOWING) AND NOT
+                (careful AND merged IS NOT DISTINCT FROM min(merged) OVER (ORDER BY position ROWS BETWEEN $reach PRECEDING AND 1 PRECEDING)), false) AS safe
         FROM pairs JOIN best ON of_piece = piece
+    ), runs AS (
+        SELECT *, max(CASE WHEN fresh THEN row END) OVER before AS first, max(CASE WHEN NOT safe THEN row END) OVER before AS unsafe
+        FROM lowest WINDOW before AS (ORDER BY position ROWS UNBOUNDED PRECEDING)
     ), chosen AS (
-        SELECT *, (row - coalesce(max(CASE WHEN NOT lowest THEN row END) OVER (ROWS UNBOUNDED PRECEDING), 0)) % 2 = 1 AS joined
-        FROM lowest
+        SELECT piece, position, token, merged, open, safe AND coalesce(unsafe < first, true) AND (row - first) % 2 = 0 AS joined
+        FROM runs
     )"""
 )
 
 DECODE_IDS = """
-SELECT document, unhex(string_agg(spelled, '')) AS bytes
-FROM (SELECT document, spelled FROM ids JOIN vocabulary USING (id) ORDER BY position)
+SELECT document, unhex(string_agg(spelled, '' ORDER BY position)) AS bytes
+FROM ids JOIN vocabulary USING (id)
 GROUP BY document
 """
 
@@ -163,8 +172,13 @@ class BytePairCodec:
         self.db.register("given", vocabulary)
         self.db.execute("CREATE TABLE vocabulary AS SELECT id, hex(bytes) AS spelled FROM given")
         self.db.execute(MERGE_TABLE)
+        self.long_pieces = ENCODE_LONG_PIECES.replace("$reach", str(2 * pc.max(pc.binary_length(vocabulary["bytes"])).as_py()))
         self.decimals = pa.array(map(str, range(pc.max(vocabulary["id"]).as_py() + 1)))
         self.byte_ids = np.zeros(256, dtype=np.int32)
+        self.neighbours = np.zeros(1 << 16, dtype=bool)
+        for token in vocabulary["bytes"].to_pylist():
+            for pair in zip(token, token[1:]):
+                self.neighbours[(pair[0] << 8) + pair[1]] = True
         for token, spelled in self.db.execute("SELECT id, spelled FROM vocabulary WHERE length(spelled) = 2").fetchall():
             self.byte_ids[int(spelled, 16)] = token
         self._forget()
@@ -179,21 +193,26 @@ class BytePairCodec:
         widths = 1 + (points >= 0x80).astype(np.int8) + (points >= 0x800) + (points >= 0x10000)
         data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), dtype=np.uint8)
         ends = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])[np.cumsum(sizes)]
-        lengths = np.diff(ends, prepend=0)
+        # Parts that no token reaches beyond, and the piece of each.
+        first = np.zeros(len(data) + 1, dtype=bool)
+        first[1:-1] = ~self.neighbours[(data[:-1].astype(np.uint16) << 8) + data[1:]]
+        first[np.concatenate([[0], ends])] = True
+        bounds = np.flatnonzero(first)
+        piece_of = np.searchsorted(ends, bounds[:-1], side="right")
+        lengths = np.diff(bounds)
         counts = np.zeros(len(sizes), dtype=np.int64)
         tokens = []
-        for start in range(0, len(sizes), PIECES_PER_QUERY):
-            part = lengths[start : start + PIECES_PER_QUERY]
-            piece = np.repeat(np.arange(start, start + len(part), dtype=np.int32), part)
-            first = ends[start] - lengths[start]
-            token = self.byte_ids[data[first : first + len(piece)]]
-            long = lengths[piece] > LONG_PIECE_BYTES
-            found = [self._contracted(ENCODE_PIECES, piece[~long], token[~long])]
+        for start in range(0, len(lengths), PIECES_PER_QUERY):
+            size = lengths[start : start + PIECES_PER_QUERY]
+            part = np.repeat(np.arange(start, start + len(size), dtype=np.int32), size)
+            token = self.byte_ids[data[bounds[start] : bounds[start] + len(part)]]
+            long = lengths[part] > LONG_PIECE_BYTES
+            found = [self._contracted(ENCODE_PIECES, part[~long], token[~long])]
             if long.any():
-                found.append(self._contracted(ENCODE_LONG_PIECES, piece[long], token[long]))
-            pieces = np.concatenate([f["piece"] for f in found])
-            counts += np.bincount(pieces, minlength=len(sizes))
-            tokens.append(np.concatenate([f["token"] for f in found])[np.argsort(pieces, kind="stable")])
+                found.append(self._contracted(self.long_pieces, part[long], token[long]))
+            parts = np.concatenate([f["piece"] for f in found])
+            counts += np.bincount(piece_of[parts], minlength=len(sizes))
+            tokens.append(np.concatenate([f["token"] for f in found])[np.argsort(parts, kind="stable")])
         self.tokens = np.concatenate([self.tokens, *tokens]).astype(np.int32)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 

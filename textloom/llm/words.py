@@ -2,13 +2,15 @@
 
 A word is a longest run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return.  All words of a block of texts
-are hashed together with NumPy, from the UTF-8 bytes: the hash of a word is a
-polynomial of its bytes, taken as the difference of two running sums.
+are hashed together with NumPy, from the UTF-8 bytes: the hash of a word joins
+two polynomials of its bytes, modulo two primes, each taken as the difference
+of two running sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +25,39 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+# A prime below 2**31 and a base for each of the two polynomials of a hash.
+_PRIMES = ((2_147_483_647, 1_340_165_273), (2_147_483_629, 987_654_103))
 _random = np.random.default_rng(20_240_229)
-_BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE_CODES = _random.integers(1, 1 << 30, 256, dtype=np.uint64)
 _PLACE_CODES = _random.integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 
-_powers = np.ones((2, 1), dtype=np.uint64)
 
+def _powers(base: int, prime: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo ``prime``."""
+    found = np.ones(1, dtype=np.uint64)
+    while len(found) < n:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), prime)) % np.uint64(prime)])
+    return found[:n].astype(np.uint32)
 
-def _powers_up_to(n: int) -> np.ndarray:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    global _powers
-    if _powers.shape[1] < n:
-        steps = np.ones((2, max(n, BLOCK_BYTES)), dtype=np.uint64)
-        steps[0, 1:] = _BASE
-        steps[1, 1:] = _BASE_INVERSE
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers
+
+@lru_cache(maxsize=1)
+def _block_powers() -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(_powers(b, p, BLOCK_BYTES + 1), _powers(pow(b, -1, p), p, BLOCK_BYTES + 1)) for p, b in _PRIMES]
+
+
+def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each range of ``codes``, which are numbers from 1 to 2**30."""
+    halves = []
+    for which, (prime, base) in enumerate(_PRIMES):
+        n = len(codes) + 1
+        if n <= BLOCK_BYTES + 1:
+            power, inverse = _block_powers()[which]
+        else:
+            power, inverse = _powers(base, prime, n), _powers(pow(base, -1, prime), prime, n)
+        sums = np.zeros(n, dtype=np.uint64)
+        np.cumsum(codes * power[: n - 1] % np.uint64(prime), out=sums[1:])
+        halves.append((sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime))
+    return mix(halves[0] + (halves[1] << np.uint64(32)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -89,18 +106,12 @@ def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     """
     data, offsets = text_bytes(texts)
     starts, ends, rows = word_bounds(data, offsets)
-    power, inverse = _powers_up_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[_LOWER[data] if lower else data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), rows
+    return _hashes(_BYTE_CODES[_LOWER[data] if lower else data], starts, ends), rows
 
 
 def hashed_runs(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash for every run of code points; each run reaches to the next start or the end."""
-    power, inverse = _powers_up_to(len(points) + 1)
-    sums = np.zeros(len(points) + 1, dtype=np.uint64)
-    np.cumsum((points.astype(np.uint64) + np.uint64(1)) * _PLACE_CODES[0] * power[: len(points)], out=sums[1:])
-    return mix((sums[np.append(starts[1:], len(points))] - sums[starts]) * inverse[starts])
+    return _hashes(points.astype(np.uint64) + np.uint64(1), starts, np.append(starts[1:], len(points)))
 
 
 def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
