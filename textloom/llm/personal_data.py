@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm.spans import NO_SPANS, count_of, listed, match_spans
+from textloom.llm.spans import NO_SPANS, bound, count_of, listed, match_spans, passage, text_blocks
 from textloom.llm.tables import Workspace, documents
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
@@ -81,7 +81,7 @@ def known_spans(text: Column) -> Column:
     )
 
 
-def _with_context(text: Column, span: Column) -> Column:
+def _with_context(blocks: Column, span: Column) -> Column:
     """A span with the two words before it, in lower case; NULL unless both are there.
 
     White space of any length and kind counts as one space.
@@ -91,7 +91,7 @@ def _with_context(text: Column, span: Column) -> Column:
         begin = F.greatest(span["start"] - characters, F.lit(0))
         # The start of the text ends a word like white space does.
         edge = F.when(begin == 0, " ").otherwise("")
-        before = F.concat(edge, F.substring(text, begin + 1, span["start"] - begin))
+        before = F.concat(edge, passage(blocks, begin, span["start"]))
         return F.nullif(F.regexp_extract(before, CONTEXT, 1), F.lit(""))
 
     farther = [F.when(span["start"] > near, within(F.lit(after))) for near, after in zip(NEAR, NEAR[1:])]
@@ -147,7 +147,10 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "known",
-            F.transform(F.concat("known", free), lambda s: _with_context(F.col("text"), s)).alias("mentions"),
+            bound(
+                text_blocks(F.col("text")),
+                lambda blocks: F.transform(F.concat("known", free), lambda s: _with_context(blocks, s)),
+            ).alias("mentions"),
         ),
         "scanned",
     )
