@@ -65,6 +65,12 @@ def institution_papers_per_year(clean_authors: DataFrame, papers: DataFrame) ->
     return per_paper.join(years, "source_id").groupBy("institution", "year").agg(F.sum("n").alias("num_papers"))
 
 
+def paper_institutions(clean_authors: DataFrame) -> DataFrame:
+    """Distinct ``(source_id, institution)``, names in lower case and without spaces at their ends."""
+    name = F.lower(F.trim("institution"))
+    return clean_authors.select("source_id", name.alias("institution")).where("institution <> ''").distinct()
+
+
 def institution_collaborations(clean_authors: DataFrame, out_dir: str) -> DataFrame:
     """``(institution_a, institution_b, n_papers)``: papers that two institutions share.
 
@@ -72,9 +78,7 @@ def institution_collaborations(clean_authors: DataFrame, out_dir: str) -> DataFr
     distinct names per paper are kept as a table under ``out_dir``, so Spark
     can split the join of a paper with very many institutions.
     """
-    name = F.lower(F.trim("institution"))
-    named = clean_authors.select("source_id", name.alias("institution")).where("institution <> ''").distinct()
-    named = write_table(named, out_dir, "paper_institutions")
+    named = write_table(paper_institutions(clean_authors), out_dir, "paper_institutions")
     a = named.withColumnRenamed("institution", "institution_a")
     b = named.withColumnRenamed("institution", "institution_b")
     pairs = a.join(b, "source_id").where("institution_a < institution_b")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.operators import cleaning, reports
+from textloom.operators import cleaning, networks, reports
 from textloom.session import run_dir
 from textloom.sources.sinks import write_table
 from textloom.sources.tables import load_table
@@ -92,6 +92,12 @@ def institution_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.institution_collaborations(authors, run_dir(spark, "institution_collaborations"))
 
 
+def institution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every institution's score in the network of shared papers."""
+    authors = cleaning.clean_authors(_authors(spark, data_dir))
+    return networks.institution_scores(authors, run_dir(spark, "institution_ranking"))
+
+
 REPORT_COLUMNS = "report string, rank int, institution string, author string, year int, num_papers bigint"
 
 

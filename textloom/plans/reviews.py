@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textloom.functions.text import distinct_tokens, tokenize
 from textloom.operators.dedupe import without_copies
 from textloom.operators.naive_bayes import NaiveBayesModel
+from textloom.operators.suspects import suspect_labels
 from textloom.session import join_path, run_dir
 from textloom.sources.sinks import write_table
 from textloom.sources.tables import load_table
@@ -164,6 +165,11 @@ def nb_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
+def suspect_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled reviews that a model trained on all other reviews puts in another class."""
+    return suspect_labels(_labelled(spark, data_dir), run_dir(spark, "suspect_labels"))
+
+
 def language_holdout(documents: DataFrame, modulus: int = HOLDOUT_MODULUS) -> DataFrame:
     """Predict the language of documents with ``doc_id % modulus = 0``.
 
