@@ -42,3 +42,23 @@ def test_vocabulary_cut_keeps_ties_by_term(spark):
     assert got == [(0, "a", 5), (1, "b", 3), (2, "c", 3)]
     assert vocabulary(rows, 10).count() == 5
     assert vocabulary(rows.where(F.lit(False)), 10).count() == 0
+
+
+def test_all_stages_at_once_equal_the_single_ones(spark, monkeypatch):
+    papers = spark.createDataFrame(
+        [(1, "The graphs were x1, a CIFAR-10 (et al. 2019) Graph. 10 Éa-b ΣΑΣ ªβ2 ﬁne"), (2, None), (3, "the and"), (4, "")],
+        "source_id bigint, full_text string",
+    )
+    forms = [("were", "be"), ("graphs", "graph"), ("graphs", "graphz"), ("fine", None), (None, "x"), ("2019", "two thousand")]
+    lemmas = spark.createDataFrame(forms, "form string, lemma string")
+    stops = spark.createDataFrame([("The",), ("be",), (None,), ("al",), ("AND",), ("σας",)], "word string")
+    docs = tx.distinct_papers(papers)
+    whole = tx.prepared(docs, lemmas, stops)
+    # Papers stay whole rows: no row per token, which would have to be sorted and gathered again.
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "collect_list" not in plan
+    got = sorted(map(tuple, whole.collect()))
+    assert got == sorted(map(tuple, tx.regroup(tx.prepared_rows(docs, lemmas, stops)).collect()))
+    assert got[0][1][:3] == ["graph", "x", "CIFAR"] and got[1:] == [(2, []), (3, []), (4, [])]
+    monkeypatch.setattr(tx, "MAX_DICTIONARY_WORDS", 3)
+    assert sorted(map(tuple, tx.prepared(docs, lemmas, stops).collect())) == got

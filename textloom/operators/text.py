@@ -1,6 +1,9 @@
 """Text preparation: tokenize, lemmatize, normalize, remove stop words.
 
-The stages work on the long form ``(source_id, pos, token)``, one row per
+``prepared`` does all stages at once: Spark splits the texts into tokens, and
+an Arrow kernel puts every distinct word of a batch through the stages once.
+
+The single stages work on the long form ``(source_id, pos, token)``, one row per
 token.  The corpus is deduplicated once on ``source_id``, which hash-partitions
 it by paper; exploding, joining the broadcast lexicon and stop-word list and
 regrouping per paper all keep that partitioning, so the whole preparation
@@ -14,6 +17,10 @@ filter ``token IS NOT NULL``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,8 @@ from textloom.operators.joins import broadcast_if_small
 
 # The lexicon and stop-word list are broadcast up to this many rows.
 MAX_RESOURCE_ROWS = 5_000_000
+# Up to this many forms or stop words are looked up in a dictionary inside the tasks.
+MAX_DICTIONARY_WORDS = 200_000
 
 
 # Words of citations, extraction marks and the preprint archive, common in paper texts.
@@ -114,3 +123,37 @@ def regroup(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def tokenized(docs: DataFrame) -> DataFrame:
     """``(source_id, tokens)`` straight from the text, no explode needed."""
     return docs.select("source_id", tokenize("full_text").alias("tokens"))
+
+
+def _prepared_words(lemmas: dict[str, str], stops: frozenset[str]):
+    """All stages after the tokenizer, for token arrays."""
+
+    def prepare(word: str) -> str | None:
+        word = lemmas.get(word, word)
+        letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
+        return letters if letters and letters.lower() not in stops else None
+
+    def prepared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = batch["tokens"].offsets.to_numpy()
+            tokens = batch["tokens"].flatten().dictionary_encode()
+            words = pa.array(map(prepare, tokens.dictionary.to_pylist()), pa.string()).take(tokens.indices)
+            kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
+            arrays = pa.ListArray.from_arrays(pa.array(kept[ends - ends[0]], pa.int32()), words.drop_null())
+            yield pa.RecordBatch.from_arrays([batch["source_id"], arrays], names=["source_id", "tokens"])
+
+    return prepared
+
+
+def prepared(docs: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(source_id, tokens)`` after all four stages, for ``docs`` with one row per paper.
+
+    A lexicon or stop-word list too large for a dictionary is joined instead.
+    """
+    forms = lexicon(lemmas).where("form is not null and lemma is not null").limit(MAX_DICTIONARY_WORDS + 1).collect()
+    stops = stop_list(stop_words).where("stop is not null").limit(MAX_DICTIONARY_WORDS + 1).collect()
+    if max(len(forms), len(stops)) > MAX_DICTIONARY_WORDS:
+        return regroup(prepared_rows(docs, lemmas, stop_words))
+    words = _prepared_words({r["form"]: r["lemma"] for r in forms}, frozenset(r["stop"] for r in stops))
+    tokens = tokenized(docs)
+    return tokens.mapInArrow(words, tokens.schema)

@@ -44,7 +44,7 @@ class PreparedCorpus:
         store_dir: str | None = None,
     ):
         self.docs = tx.corpus(papers)
-        prepared = tx.regroup(tx.prepared_rows(self.docs, lemmas, stop_words))
+        prepared = tx.prepared(self.docs, lemmas, stop_words)
         self.prepared = write_table(prepared, store_dir, "prepared_tokens") if store_dir else prepared.cache()
         self.vocab_size = vocab_size
         self.versions: tuple = ()
@@ -157,8 +157,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_papers(papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame, out_dir: str) -> DataFrame:
     """Prepare every corpus paper and keep the result as table ``prepared_tokens``."""
-    rows = tx.prepared_rows(tx.corpus(papers), lemmas, stop_words)
-    return write_table(tx.regroup(rows), out_dir, "prepared_tokens")
+    return write_table(tx.prepared(tx.corpus(papers), lemmas, stop_words), out_dir, "prepared_tokens")
 
 
 def prepare_text(spark: SparkSession, data_dir: str) -> DataFrame:

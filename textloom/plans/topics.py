@@ -253,7 +253,7 @@ def abstract_topics(model: TopicModel, papers: DataFrame, lemmas: DataFrame, sto
     An abstract without any word of the model has a mixture of zeros and no topic.
     """
     abstracts = papers.where("abstract is not null").select("source_id", F.col("abstract").alias("full_text"))
-    docs = tx.regroup(tx.prepared_rows(tx.distinct_papers(abstracts), lemmas, stop_words))
+    docs = tx.prepared(tx.distinct_papers(abstracts), lemmas, stop_words)
     known = F.exists("mixture", lambda share: share > 0)
     return model.transform(docs).withColumn("topic", F.when(known, dominant_col()))
 

@@ -198,13 +198,10 @@ PREPARED_SCHEMA = "source_id bigint, tokens array<string>"
 
 def run_prepare_text(papers: DataFrame, lemmas: DataFrame, stop_words: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append prepared tokens of arriving papers; papers already prepared are skipped."""
-    lex = tx.lexicon(lemmas).cache()
-    stops = tx.stop_list(stop_words).cache()
+    lemmas, stop_words = lemmas.cache(), stop_words.cache()
 
     def prepare(batch: DataFrame) -> DataFrame:
-        rows = tx.token_rows(batch)
-        rows = tx.remove_stopword_rows(tx.normalize_rows(tx.lemmatize_rows(rows, lex)), stops)
-        return tx.regroup(rows)
+        return tx.prepared(batch, lemmas, stop_words)
 
     docs = papers.where(F.col("full_text").isNotNull()).select("source_id", "full_text")
     _run(_start(docs.writeStream.foreachBatch(_append_new(out_path, "source_id", prepare)), checkpoint))
