@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from textloom.operators.factorisation import factorised, non_negative
-from textloom.operators.related import related_documents
+from textloom.operators.related import related_classes, related_documents
 
 SCHEMA = "source_id bigint, term_index int, tfidf double"
 
@@ -48,6 +48,15 @@ def test_related_documents_equal_all_pairs_and_skip_blocks(spark, tmp_path):
     assert blocks >= 5 and visits < 0.4 * len(weights) * (blocks - 1)
 
 
+def test_pairs_of_blocks_are_not_shuffled(spark, tmp_path):
+    rows = [(number, number // 2, [0, 1], [0.6, 0.8]) for number in range(6)]
+    vectors = spark.createDataFrame(rows, "id bigint, block int, terms array<int>, units array<double>")
+    found = related_classes(vectors, 2, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan) and "CoGroup" not in plan
+    assert {(r["a"], r["b"]) for r in found.collect()} == {(a, b) for a in range(6) for b in [n for n in range(6) if n != a][:2]}
+
+
 def test_related_documents_of_small_tables(spark, tmp_path):
     rows = [(1, 0, 2.0), (2, 0, 1.0), (3, 1, 1.0), (4, 2, 0.0)]
     found = related_documents(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "few"))
