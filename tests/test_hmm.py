@@ -217,3 +217,24 @@ def test_empty_model_makes_every_sentence_impossible(spark):
     )
     rows = model.decode(spark.createDataFrame([(1, 0, 5), (1, 1, 6)], "seq_id bigint, position int, symbol int")).collect()
     assert [(r["state"], r["log_prob"]) for r in rows] == [(None, None)] * 2
+
+
+def test_decoding_hands_results_on_in_small_parts():
+    import pyarrow as pa
+
+    from textloom.operators import hmm
+
+    # Made-up sentences: many short ones, a long one and one above the limit.
+    lengths = [3] * 40_000 + [6_000] + [hmm.DECODED_STEPS + 5, 2]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    positions = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
+    emissions = pa.ListArray.from_arrays(pa.array(np.arange(ends[-1] + 1) * 2, pa.int32()), pa.array(np.full(2 * ends[-1], -0.5)))
+    fields = [pa.array(positions, pa.int32()), pa.array(np.zeros(ends[-1]), pa.int32()), emissions]
+    steps = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["position", "symbol", "log_emit"]))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(lengths))), steps], names=["seq_id", "steps"])
+    even = np.log(np.full((2, 2), 0.5))
+    found = list(hmm._kernel("paths", even[0], even, np.array([0, 1]))([batch]))
+    assert max(part.num_rows for part in found) == hmm.DECODED_STEPS + 5 and len(found) >= 4
+    table = pa.Table.from_batches(found)
+    assert np.array_equal(table["seq_id"].to_numpy(), np.repeat(np.arange(len(lengths)), lengths))
+    assert np.array_equal(table["position"].to_numpy(), positions) and set(table["state"].to_pylist()) == {0}

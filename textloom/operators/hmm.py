@@ -21,6 +21,7 @@ across sentences; one sentence is one task-local array of its own steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,6 +98,8 @@ def backtrace(score: np.ndarray, back: np.ndarray) -> tuple[np.ndarray | None, i
 # for the trellis, sentences x states x states for one step.
 GROUP_CELLS = 4_000_000
 GROUP_SENTENCES = 1024
+# Steps of a batch that are decoded before their results are handed on.
+DECODED_STEPS = 50_000
 
 
 def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.ndarray):
@@ -104,7 +107,8 @@ def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.n
 
     Sentences are sorted by length (longest first) and decoded in groups; at
     step ``t`` the sentences still running are a prefix of the group, so no
-    work is spent on finished ones.  Returns, per sentence in input order,
+    work is spent on finished ones.  A group has no sentence shorter than half
+    its longest, so most of its array is in use.  Returns, per sentence in input order,
     ``(score, back, path, final, best)`` as in ``viterbi`` and ``backtrace``.
     """
     n = log_start.shape[0]
@@ -114,7 +118,8 @@ def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.n
     i = 0
     while i < len(order):
         longest = int(lengths[order[i]])
-        size = int(min(GROUP_SENTENCES, max(1, GROUP_CELLS // (max(longest, n) * n)), len(order) - i))
+        similar = int((2 * lengths[order[i:]] >= longest).sum())
+        size = int(min(GROUP_SENTENCES, max(1, GROUP_CELLS // (max(longest, n) * n)), similar))
         idx = order[i : i + size]
         i += size
         lens = lengths[idx]
@@ -200,6 +205,17 @@ class DecodedSentence:
     best: float | None
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of up to ``DECODED_STEPS`` steps, or one sentence, to bound what is held at once."""
+    for batch in batches:
+        ends = batch["steps"].offsets.to_numpy()
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + DECODED_STEPS, side="right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _decode_batch(batch: pa.RecordBatch, log_start, log_trans) -> list[DecodedSentence]:
     sentences = _sentences(batch, len(log_start))
     emits = [np.where(np.isnan(e), -np.inf, e) for (_, _, _, _, e) in sentences]
@@ -213,7 +229,7 @@ def _decode_batch(batch: pa.RecordBatch, log_start, log_trans) -> list[DecodedSe
 
 def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.ndarray):
     def cells(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             cols = {k: [] for k in ("seq_id", "position", "state", "log_score", "prev_state")}
             for d in _decode_batch(batch, log_start, log_trans):
                 t_idx, s_idx = np.nonzero(np.isfinite(d.score))
@@ -226,7 +242,7 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
             yield _cells_batch(cols)
 
     def paths(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             cols = {k: [] for k in ("seq_id", "position", "state", "log_prob")}
             for d in _decode_batch(batch, log_start, log_trans):
                 t_len = len(d.positions)
@@ -241,7 +257,7 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
             yield _paths_batch(cols)
 
     def summary(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             out = {k: [] for k in ("seq_id", "n_steps", "final_state", "log_prob", "dead_position", "dead_symbol", "reason")}
             for d in _decode_batch(batch, log_start, log_trans):
                 out["seq_id"].append(d.seq_id)
