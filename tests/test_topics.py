@@ -191,3 +191,15 @@ def test_coherence_has_a_row_per_topic(spark, sf0001):
     rows = topics.topic_coherence(spark, sf0001).collect()
     assert sorted((r["n_topics"], r["topic"]) for r in rows) == [(k, t) for k in (5, 10, 15) for t in range(1, k + 1)]
     assert all(r["coherence"] is None or r["coherence"] <= math.log(2) + 1e-12 for r in rows)
+
+
+def test_fit_quality_equals_the_separate_figures(spark):
+    from textloom.operators.topics import TopicModel
+
+    docs = spark.createDataFrame([(n, ["a", "b", "c", "d"][n % 3 :] * (n % 4)) for n in range(40)], "source_id bigint, tokens array<string>")
+    terms = spark.createDataFrame(list(enumerate("abcd")), "term_index int, term string")
+    for weighting in ("tfidf", "tf"):
+        model = TopicModel.fit(docs, terms, k=2, max_iter=3, subsampling_rate=1.0, weighting=weighting)
+        features = model.features(docs)
+        want = model.lda.logLikelihood(features), model.lda.logPerplexity(features)
+        assert model.fit_quality(docs) == pytest.approx(want, rel=1e-9)
