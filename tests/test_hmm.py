@@ -238,3 +238,10 @@ def test_decoding_hands_results_on_in_small_parts():
     table = pa.Table.from_batches(found)
     assert np.array_equal(table["seq_id"].to_numpy(), np.repeat(np.arange(len(lengths)), lengths))
     assert np.array_equal(table["position"].to_numpy(), positions) and set(table["state"].to_pylist()) == {0}
+
+
+def test_decoding_deals_out_plain_steps(spark):
+    """Emission vectors, many times larger than the steps, are looked up inside the tasks."""
+    model = random_model(spark, np.random.default_rng(3), 4, 6, 10_000, 1_000)
+    plan = model.decode(obs(spark, [(1, 0, 2), (1, 1, 99), (2, 0, None)]))._jdf.queryExecution().executedPlan().toString()
+    assert "log_emit" not in plan and "Join" not in plan

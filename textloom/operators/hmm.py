@@ -10,12 +10,12 @@ of one ``seq_id``, repeated ``(seq_id, position)`` rows are one step and steps
 run in position order (gaps ignored).  A NULL symbol, or one without emission
 rows, emits with probability 0 in every state.
 
-Execution: emissions are joined to each observation row as a dense vector of
-per-state log probabilities (the emission table is broadcast when within
-bound), each sentence's steps are gathered by one shuffle on ``seq_id``, and
+Execution: each sentence's steps are gathered by one shuffle on ``seq_id``, and
 an Arrow kernel runs the recurrence with NumPy over the state axis.  The start
 vector and transition matrix are bounded by the number of states and travel
-with the kernel.  Decoding is sequential inside a sentence and parallel
+with the kernel, and so do the emissions when within bound; a larger emission
+table is joined to the observation rows as a dense vector of per-state log
+probabilities.  Decoding is sequential inside a sentence and parallel
 across sentences; one sentence is one task-local array of its own steps.
 """
 
@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 
 from textloom.operators.joins import broadcast_if_small
 
+# Emissions (symbols x states) up to this many are sent to the tasks as one array.
+MAX_EMISSION_CELLS = 4_000_000
+
 # Ids of long sentences are broadcast up to this many.
 MAX_LONG_BROADCAST = 1_000_000
 
@@ -163,20 +166,39 @@ def decode_group(emits: list[np.ndarray], log_start: np.ndarray, log_trans: np.n
     return out
 
 
-def _sentences(batch: pa.RecordBatch, n_states: int):
+@dataclass
+class Emissions:
+    """The log emissions of a model, for looking up symbols inside the tasks."""
+
+    symbols: np.ndarray  # ascending
+    vectors: np.ndarray  # (symbols + 1, N); the last row, all NaN, is that of unusable symbols
+
+    def of(self, symbols: np.ndarray, usable: np.ndarray) -> np.ndarray:
+        """The log emission of every state for each symbol; NaN where it is not usable or has no emission rows."""
+        places = np.searchsorted(self.symbols, symbols)
+        known = usable & (places < len(self.symbols))
+        known[known] = self.symbols[places[known]] == symbols[known]
+        return self.vectors[np.where(known, places, len(self.symbols))]
+
+
+def _sentences(batch: pa.RecordBatch, n_states: int, emissions: Emissions | None = None):
     """``(seq_id, positions, symbols, null_mask, log_emit)`` per sentence of a batch.
 
     Steps arrive sorted by position; repeated positions keep their first row.
+    Without ``emissions`` the steps hold their own.
     """
     seq_ids = batch.column("seq_id").to_numpy(zero_copy_only=False)
     steps = batch.column("steps")
     offsets = steps.offsets.to_numpy()
     offsets = offsets - offsets[0]
-    pos_arr, sym_arr, emit_arr = steps.flatten().flatten()
+    pos_arr, sym_arr, *emit_arr = steps.flatten().flatten()
     pos = pos_arr.to_numpy(zero_copy_only=False).astype(np.int64)
     null_sym = sym_arr.is_null().to_numpy(zero_copy_only=False)
     sym = sym_arr.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-    emit = emit_arr.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_states)
+    if emissions is None:
+        emit = emit_arr[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, n_states)
+    else:
+        emit = emissions.of(sym, ~null_sym)
     out = []
     for i, sid in enumerate(seq_ids):
         lo, hi = offsets[i], offsets[i + 1]
@@ -216,8 +238,8 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
-def _decode_batch(batch: pa.RecordBatch, log_start, log_trans) -> list[DecodedSentence]:
-    sentences = _sentences(batch, len(log_start))
+def _decode_batch(batch: pa.RecordBatch, log_start, log_trans, emissions) -> list[DecodedSentence]:
+    sentences = _sentences(batch, len(log_start), emissions)
     emits = [np.where(np.isnan(e), -np.inf, e) for (_, _, _, _, e) in sentences]
     results = decode_group(emits, log_start, log_trans)
     decoded = []
@@ -227,11 +249,11 @@ def _decode_batch(batch: pa.RecordBatch, log_start, log_trans) -> list[DecodedSe
     return decoded
 
 
-def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.ndarray):
+def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.ndarray, emissions: Emissions | None = None):
     def cells(batches):
         for batch in _parts(batches):
             cols = {k: [] for k in ("seq_id", "position", "state", "log_score", "prev_state")}
-            for d in _decode_batch(batch, log_start, log_trans):
+            for d in _decode_batch(batch, log_start, log_trans, emissions):
                 t_idx, s_idx = np.nonzero(np.isfinite(d.score))
                 prev = d.back[t_idx, s_idx]
                 cols["seq_id"].append(np.full(len(t_idx), d.seq_id, dtype=np.int64))
@@ -244,7 +266,7 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
     def paths(batches):
         for batch in _parts(batches):
             cols = {k: [] for k in ("seq_id", "position", "state", "log_prob")}
-            for d in _decode_batch(batch, log_start, log_trans):
+            for d in _decode_batch(batch, log_start, log_trans, emissions):
                 t_len = len(d.positions)
                 cols["seq_id"].append(np.full(t_len, d.seq_id, dtype=np.int64))
                 cols["position"].append(d.positions.astype(np.int32))
@@ -259,7 +281,7 @@ def _kernel(mode: str, log_start: np.ndarray, log_trans: np.ndarray, states: np.
     def summary(batches):
         for batch in _parts(batches):
             out = {k: [] for k in ("seq_id", "n_steps", "final_state", "log_prob", "dead_position", "dead_symbol", "reason")}
-            for d in _decode_batch(batch, log_start, log_trans):
+            for d in _decode_batch(batch, log_start, log_trans, emissions):
                 out["seq_id"].append(d.seq_id)
                 out["n_steps"].append(len(d.positions))
                 out["final_state"].append(None if d.final is None else int(states[d.final]))
@@ -331,6 +353,12 @@ def _log(p: np.ndarray) -> np.ndarray:
         return np.where(p > 0, np.log(np.where(p > 0, p, 1.0)), -np.inf)
 
 
+def gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys`` with its ``steps``: the other columns, ordered by the first of them."""
+    step = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+
+
 class HiddenMarkovModel:
     """A tagging model given as three probability tables."""
 
@@ -373,6 +401,8 @@ class HiddenMarkovModel:
         self._cached = None
         self._vectors = None
         self.vectors_broadcast = False
+        self._emissions: Emissions | None = None
+        self._emissions_fit: bool | None = None
 
     @property
     def n_states(self) -> int:
@@ -393,6 +423,20 @@ class HiddenMarkovModel:
         )
         return per_symbol.select("symbol", dense.alias("log_emit"))
 
+    def emissions(self) -> Emissions | None:
+        """The emissions as one array for the tasks, or ``None`` above ``MAX_EMISSION_CELLS``."""
+        if self._emissions_fit is None:
+            usable = self.emission.where("state is not null and symbol is not null").select("state", "symbol", "prob")
+            rows = usable.limit(MAX_EMISSION_CELLS + 1).toArrow()
+            symbols, places = np.unique(rows["symbol"].to_numpy().astype(np.int64), return_inverse=True)
+            self._emissions_fit = max(rows.num_rows, len(symbols) * self.n_states) <= MAX_EMISSION_CELLS
+            if self._emissions_fit:
+                vectors = np.full((len(symbols) + 1, self.n_states), -np.inf)
+                vectors[-1] = np.nan
+                vectors[places, np.searchsorted(self.states, rows["state"].to_numpy())] = _log(rows["prob"].to_numpy())
+                self._emissions = Emissions(symbols, vectors)
+        return self._emissions
+
     def vectors(self) -> DataFrame:
         """The emission vectors, cached, broadcast when within bound."""
         if self._vectors is None:
@@ -435,10 +479,7 @@ class HiddenMarkovModel:
         A step is ``(position, symbol, log_emit)``; ``log_emit`` is NaN in
         every state when the symbol is NULL or has no emission rows.
         """
-        joined = self.steps(observations.select("seq_id", "position", "symbol"), ["seq_id"])
-        return joined.groupBy("seq_id").agg(
-            F.sort_array(F.collect_list(F.struct("position", "symbol", "log_emit"))).alias("steps")
-        )
+        return gathered(self.steps(observations.select("seq_id", "position", "symbol"), ["seq_id"]), ["seq_id"])
 
     def _run(self, observations: DataFrame, mode: str, schema: str) -> DataFrame:
         """Decode short sentences whole and long ones in chunks.
@@ -453,11 +494,16 @@ class HiddenMarkovModel:
         sizes = obs.groupBy("seq_id").agg(F.count(F.lit(1)).alias("n"))
         long_ids = sizes.where(F.col("n") > self.long_sentence_steps).select("seq_id")
         n_long = long_ids.count()
-        fn = _kernel(mode, self.log_start, self.log_trans, self.states)
+        emissions = self.emissions()
+        fn = _kernel(mode, self.log_start, self.log_trans, self.states, emissions)
+
+        def sentences(rows: DataFrame) -> DataFrame:
+            return gathered(rows.repartition("seq_id"), ["seq_id"]) if emissions else self.sentences(rows)
+
         if n_long == 0:
-            return self.sentences(obs).mapInArrow(fn, schema)
+            return sentences(obs).mapInArrow(fn, schema)
         side = F.broadcast(long_ids) if n_long <= MAX_LONG_BROADCAST else long_ids
-        short = self.sentences(obs.join(side, "seq_id", "left_anti")).mapInArrow(fn, schema)
+        short = sentences(obs.join(side, "seq_id", "left_anti")).mapInArrow(fn, schema)
         chunked = ChunkedDecoder(self, self.chunk_positions, self.chain_group)
         long_part = {"cells": chunked.trellis, "paths": chunked.decode, "summary": chunked.summary}[mode](
             obs.join(side, "seq_id", "left_semi")
