@@ -117,3 +117,11 @@ def test_nb_counts_resume(spark, sf001, tmp_path):
         jobs.run_nb_counts(spark.readStream.schema(labelled.schema).parquet(src), out, cp)
     want = duck(sf001).execute(jobs.oracle_sql()["nb_counts_stream"]).fetchdf()
     assert_same_rows(jobs.nb_counts(spark, out).select("label", "token", "n"), want)
+
+
+def test_kept_steps_are_decoded_without_emission_columns(spark, sf001, tmp_path):
+    steps = str(tmp_path / "steps")
+    spark.createDataFrame([(1, 0, 2), (1, 1, None)], jobs.STEPS_SCHEMA).write.parquet(steps)
+    decoded = jobs.decode_kept_steps(spark, jobs.model_from_folder(spark, sf001), steps)
+    assert decoded.count() == 2
+    assert "log_emit" not in decoded._jdf.queryExecution().executedPlan().toString()
