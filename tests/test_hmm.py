@@ -245,3 +245,12 @@ def test_decoding_deals_out_plain_steps(spark):
     model = random_model(spark, np.random.default_rng(3), 4, 6, 10_000, 1_000)
     plan = model.decode(obs(spark, [(1, 0, 2), (1, 1, 99), (2, 0, None)]))._jdf.queryExecution().executedPlan().toString()
     assert "log_emit" not in plan and "Join" not in plan
+
+
+def test_summaries_tell_why_sentences_die_without_emission_columns(spark):
+    model = random_model(spark, np.random.default_rng(3), 4, 6, 10_000, 1_000)
+    found = model.summary(obs(spark, [(1, 0, 99), (2, 0, None), (3, 0, -1)]))
+    assert {r["seq_id"]: (r["dead_symbol"], r["reason"]) for r in found.collect()} == {
+        1: (99, "unknown_symbol"), 2: (None, "null_symbol"), 3: (-1, "unknown_symbol")
+    }
+    assert "log_emit" not in found._jdf.queryExecution().executedPlan().toString()
