@@ -6,8 +6,17 @@ import math
 import numpy as np
 import pytest
 
+from textloom.operators import hmm
 from textloom.operators.hmm import HiddenMarkovModel
-from textloom.operators.posteriors import ObservedSentences, expected_counts, refit, state_confidence
+from textloom.operators.posteriors import (
+    ObservedSentences,
+    expected_counts,
+    expected_moves,
+    log_sum,
+    moved,
+    refit,
+    state_confidence,
+)
 
 STATES = (2, 5, 9)
 SENTENCES = {1: [0, 1, 1, 3], 2: [2], 3: [1, 0, 7], 4: [3, 3, 0, 2, 1], 5: [None, 1], 6: [0, 0, 1]}
@@ -129,3 +138,37 @@ def test_without_possible_sentences_the_model_stays(spark, tables, tmp_path):
         after = refit(before, sentences, 1, out)
         for old, new in zip(frames(spark, tables), (after.start, after.transition, after.emission)):
             assert sorted(map(tuple, new.collect())) == sorted(map(tuple, old.collect()))
+
+
+def test_rounds_read_gathered_sentences_and_never_deal_them_out_again(spark, tables, tmp_path):
+    sentences = ObservedSentences(observed(spark), str(tmp_path))
+    plan = sentences.chunks(HiddenMarkovModel(*frames(spark, tables)))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_sums_of_far_apart_logs_stay_exact():
+    rng = np.random.default_rng(8)
+    ahead, onward = -rng.random((40, 3)) * np.repeat([[5.0], [2000.0]], 20, axis=0), rng.random((40, 3))
+    onward[20:] -= ahead[20:]
+    ahead[::7, 1] = -np.inf
+    log_trans = np.log(rng.random((3, 3)))
+    log_trans[0, 1] = -np.inf
+    assert moved(ahead, log_trans) == pytest.approx(log_sum(ahead[:, :, None] + log_trans, axis=1), abs=1e-10)
+    onward = np.minimum(onward, 600.0)
+    want = np.exp(ahead[:, :, None] + log_trans + onward[:, None, :]).sum(axis=0)
+    assert expected_moves(ahead, onward, log_trans) == pytest.approx(want, rel=1e-10)
+
+
+@pytest.mark.parametrize("chunk_positions", [1, 1024])
+def test_emissions_too_many_for_the_tasks_are_joined(spark, tables, tmp_path, monkeypatch, chunk_positions):
+    sentences = ObservedSentences(observed(spark), str(tmp_path), chunk_positions)
+    sent = HiddenMarkovModel(*frames(spark, tables))
+    want = sorted(map(tuple, expected_counts(sent, sentences).where("value > 0").collect()))
+    paths = sorted(map(str, sent.decode(observed(spark)).collect()))
+    monkeypatch.setattr(hmm, "MAX_EMISSION_CELLS", 5)
+    joined = HiddenMarkovModel(*frames(spark, tables))
+    assert joined.emissions() is None
+    found = sorted(map(tuple, expected_counts(joined, sentences).where("value > 0").collect()))
+    assert [r[:3] for r in found] == [r[:3] for r in want]
+    assert [r[3] for r in found] == pytest.approx([r[3] for r in want])
+    assert sorted(map(str, joined.decode(observed(spark)).collect())) == paths

@@ -20,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.operators.hmm import GROUP_CELLS, GROUP_SENTENCES, HiddenMarkovModel
+from textloom.operators.hmm import GROUP_CELLS, GROUP_SENTENCES, Emissions, HiddenMarkovModel, gathered
+from textloom.operators.joins import broadcast_if_small
 from textloom.session import join_path
 from textloom.sources.sinks import write_table
 
 CHUNK_POSITIONS = 1024
 # Moves between neighbouring steps that are weighed at a time.
 MOVES_AT_A_TIME = 10_000
+# Sums of logs in this range are taken as plain numbers; beyond it those would vanish or overflow.
+PLAIN_RANGE = 600.0
 # Confidences this close count as equal.
 TIE_TOLERANCE = 1e-12
 
@@ -51,13 +54,41 @@ def _levelled(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values - top[..., None], top
 
 
+def _below(logs: np.ndarray, limit: float) -> np.ndarray:
+    """Which values are below a limit, but not impossible."""
+    return (logs < limit) & (logs > -np.inf)
+
+
+def moved(values: np.ndarray, log_trans: np.ndarray) -> np.ndarray:
+    """Log sums over the states ``i`` of ``values[:, i] + log_trans[i]``, as one matrix product where no summand can vanish."""
+    levelled, top = _levelled(values)
+    with np.errstate(divide="ignore"):
+        sums = np.log(np.exp(levelled) @ np.exp(log_trans))
+    far = _below(levelled, -PLAIN_RANGE - log_trans.min(where=np.isfinite(log_trans), initial=0.0))
+    if far.any():
+        far = far.any(axis=1)
+        sums[far] = log_sum(levelled[far][:, :, None] + log_trans, axis=1)
+    return sums + top[:, None]
+
+
+def expected_moves(ahead: np.ndarray, onward: np.ndarray, log_trans: np.ndarray) -> np.ndarray:
+    """Sums over the rows of ``exp(ahead[:, i] + log_trans[i, j] + onward[:, j])``."""
+    half = PLAIN_RANGE / 2
+    far = _below(ahead, -half) | _below(onward, -half) | (onward > half)
+    if not far.any():
+        return np.exp(log_trans) * (np.exp(ahead).T @ np.exp(onward))
+    far = far.any(axis=1)
+    plain = np.exp(log_trans) * (np.exp(ahead[~far]).T @ np.exp(onward[~far]))
+    return plain + np.exp(ahead[far][:, :, None] + log_trans + onward[far][:, None, :]).sum(axis=0)
+
+
 def _ahead(emit: np.ndarray, running: list[int], first: np.ndarray, log_trans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log sums of the paths to every cell, relative to each step's largest, and what was taken off each step."""
     ahead, taken_off = np.full_like(emit, -np.inf), np.zeros(emit.shape[:2])
     ahead[0], taken_off[0] = _levelled(first + emit[0])
     for t in range(1, len(emit)):
         a = running[t]
-        ahead[t, :a], taken_off[t, :a] = _levelled(log_sum(ahead[t - 1, :a, :, None] + log_trans, axis=1) + emit[t, :a])
+        ahead[t, :a], taken_off[t, :a] = _levelled(moved(ahead[t - 1, :a], log_trans) + emit[t, :a])
     return ahead, taken_off
 
 
@@ -88,7 +119,7 @@ class PathSums:
             a, end = running[t + 1], running[t]
             behind[t, a:end] = after[a:end]
             if a:
-                behind[t, :a] = log_sum(log_trans + (emit[t + 1, :a] + behind[t + 1, :a])[:, None, :], axis=2)
+                behind[t, :a] = moved(emit[t + 1, :a] + behind[t + 1, :a], log_trans.T)
             behind[t, :end], top = _levelled(behind[t, :end])
             total[:end] += top
         return cls(ahead, behind, taken_off, total + taken_off[0] + log_sum(ahead[0] + behind[0], axis=1))
@@ -106,28 +137,30 @@ class PathSums:
 class _Chunks:
     """The chunks of an Arrow batch in groups of similar length."""
 
-    def __init__(self, batch: pa.RecordBatch, n_states: int):
+    def __init__(self, batch: pa.RecordBatch, n_states: int, emissions: Emissions | None):
         steps = batch["steps"]
         self.ends = steps.offsets.to_numpy() - steps.offsets[0].as_py()
-        positions, symbols, emissions = steps.flatten().flatten()
+        positions, symbols, *own = steps.flatten().flatten()
         self.positions = positions.to_numpy()
         self.known = symbols.is_valid().to_numpy(zero_copy_only=False)
         self.symbols = symbols.fill_null(0).to_numpy()
-        emissions = emissions.flatten().to_numpy().reshape(-1, n_states)
-        self.emissions = np.where(np.isnan(emissions), -np.inf, emissions)
+        found = emissions.of(self.symbols, self.known) if emissions else own[0].flatten().to_numpy().reshape(-1, n_states)
+        self.emissions = np.where(np.isnan(found), -np.inf, found)
         self.batch, self.n_states = batch, n_states
 
     def groups(self, copies: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of the batch, their lengths, the places of their steps in the batch, and the padded emissions.
 
-        A group stays small enough to be held ``copies`` times.
+        A group stays small enough to be held ``copies`` times, and has no
+        chunk shorter than half its longest.
         """
         lengths = np.diff(self.ends)
         order = np.argsort(-lengths, kind="stable")
         start = 0
         while start < len(order):
             longest = int(lengths[order[start]])
-            size = min(GROUP_SENTENCES, max(1, GROUP_CELLS // (max(longest, self.n_states) * self.n_states * copies)))
+            similar = int((2 * lengths[order[start:]] >= longest).sum())
+            size = min(GROUP_SENTENCES, max(1, GROUP_CELLS // (max(longest, self.n_states) * self.n_states * copies)), similar)
             rows = order[start : start + size]
             start += size
             # Steps by chunks; -1 behind a chunk's end.
@@ -148,14 +181,16 @@ def _weighed(chunks: _Chunks, log_start: np.ndarray, log_trans: np.ndarray):
     for rows, lengths, places, emit in chunks.groups():
         follows, before = chunks.edge("before", rows)
         _, after = chunks.edge("after", rows)
-        first = np.where(follows[:, None], log_sum(before[:, :, None] + log_trans, axis=1), log_start)
+        first = np.where(follows[:, None], moved(before, log_trans), log_start)
         yield places, emit, follows, before, PathSums.of(emit, lengths, first, after, log_trans)
 
 
-def _confidences(states: np.ndarray, log_start: np.ndarray, log_trans: np.ndarray):
+def _confidences(model: HiddenMarkovModel):
+    states, log_start, log_trans, emissions = model.states, model.log_start, model.log_trans, model.emissions()
+
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = _Chunks(batch, len(states))
+            chunks = _Chunks(batch, len(states), emissions)
             best, sure = np.zeros(len(chunks.positions), dtype=np.int64), np.full(len(chunks.positions), np.nan)
             for places, _, _, _, sums in _weighed(chunks, log_start, log_trans):
                 weights = sums.shares()
@@ -172,14 +207,15 @@ def _confidences(states: np.ndarray, log_start: np.ndarray, log_trans: np.ndarra
     return found
 
 
-def _expected(states: np.ndarray, log_start: np.ndarray, log_trans: np.ndarray):
+def _expected(model: HiddenMarkovModel):
     """Sums over the paths of a partition, each sentence's weighted to 1."""
+    states, log_start, log_trans, emissions = model.states, model.log_start, model.log_trans, model.emissions()
     n = len(states)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, moves, sentences, likelihood = np.zeros(n), np.zeros((n, n)), 0, 0.0
         for batch in batches:
-            chunks = _Chunks(batch, n)
+            chunks = _Chunks(batch, n, emissions)
             visits = np.zeros((len(chunks.positions), n))
             for places, emit, follows, before, sums in _weighed(chunks, log_start, log_trans):
                 weights = sums.shares()
@@ -189,11 +225,11 @@ def _expected(states: np.ndarray, log_start: np.ndarray, log_trans: np.ndarray):
                 sentences += int(begins.sum())
                 likelihood += sums.total[begins].sum()
                 onward = emit + sums.behind - (sums.scale() + sums.taken_off)[:, :, None]
-                moves += np.exp(before[follows][:, :, None] + log_trans + onward[0, follows][:, None, :]).sum(axis=0)
+                moves += expected_moves(before[follows], onward[0, follows], log_trans)
                 steps, cells = np.nonzero(places[1:] >= 0)
                 for start in range(0, len(steps), MOVES_AT_A_TIME):
                     t, c = steps[start : start + MOVES_AT_A_TIME], cells[start : start + MOVES_AT_A_TIME]
-                    moves += np.exp(sums.ahead[t, c][:, :, None] + log_trans + onward[t + 1, c][:, None, :]).sum(axis=0)
+                    moves += expected_moves(sums.ahead[t, c], onward[t + 1, c], log_trans)
             symbols, rows = np.unique(chunks.symbols[chunks.known], return_inverse=True)
             shown = np.zeros((len(symbols), n))
             np.add.at(shown, rows, visits[chunks.known])
@@ -214,12 +250,13 @@ def _counts(part: str, state, target, value) -> pa.RecordBatch:
     )
 
 
-def _transfers(n: int, log_trans: np.ndarray):
+def _transfers(model: HiddenMarkovModel):
     """For every chunk the log sum of its paths from each state at its first step to each at its last."""
+    n, log_trans, emissions = model.n_states, model.log_trans, model.emissions()
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks = _Chunks(batch, n)
+            chunks = _Chunks(batch, n, emissions)
             found: list = [None] * batch.num_rows
             one_state = np.where(np.eye(n, dtype=bool), 0.0, -np.inf)
             for rows, lengths, _, emit in chunks.groups(n):
@@ -256,32 +293,42 @@ def _chained(log_start: np.ndarray, log_trans: np.ndarray):
 class ObservedSentences:
     """Sentences ready to be weighed under one model after another.
 
-    Repeated rows are dropped and the steps kept as a table under ``out_dir``.
+    Repeated rows are dropped, and the steps are gathered by chunk once and kept
+    under ``out_dir``: the sentences of a single chunk as one table, the chunks of
+    longer ones as another.
     """
 
     def __init__(self, observations: DataFrame, out_dir: str, chunk_positions: int = CHUNK_POSITIONS):
         chunk = F.floor(F.col("position") / chunk_positions).alias("chunk")
-        steps = observations.select("seq_id", chunk, "position", "symbol").dropDuplicates(["seq_id", "position"])
-        self.steps = write_table(steps, out_dir, "steps")
-        chunks = self.steps.groupBy("seq_id", "chunk").agg(F.count("*").alias("n")).groupBy("seq_id").count()
-        self.longer = write_table(chunks.where("count > 1").select("seq_id"), out_dir, "longer_sentences")
-        self.any_longer = bool(self.longer.head(1))
+        steps = observations.select("seq_id", chunk, "position", "symbol")
+        longer = steps.groupBy("seq_id").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last")).where("first < last")
+        longer = write_table(longer.select("seq_id"), out_dir, "longer_sentences")
+        self.any_longer = bool(longer.head(1))
+        side = broadcast_if_small(longer)
+        steps = steps.dropDuplicates(["seq_id", "position"])
+        keys = ["seq_id", "chunk"]
+        single, parts = (gathered(steps.join(side, "seq_id", kind).repartition(*keys), keys) for kind in ("left_anti", "left_semi"))
+        self.single = write_table(single, out_dir, "sentences")
+        self.parts = write_table(parts, out_dir, "sentence_parts")
 
     def chunks(self, model: HiddenMarkovModel) -> DataFrame:
         """``(seq_id, chunk, steps, before, after)``; the last two are NULL at a sentence's ends."""
-        whole = self._grouped(model, self.steps)
+        none = F.lit(None).cast("array<double>")
+        single = _with_emissions(model, self.single).withColumns({"before": none, "after": none})
         if not self.any_longer:
-            none = F.lit(None).cast("array<double>")
-            return whole.withColumns({"before": none, "after": none})
-        parts = self._grouped(model, self.steps.join(self.longer, "seq_id", "left_semi"))
-        parts = parts.mapInArrow(_transfers(model.n_states, model.log_trans), _TRANSFER)
-        edges = parts.groupBy("seq_id").applyInArrow(_chained(model.log_start, model.log_trans), _EDGES)
-        return whole.join(edges, ["seq_id", "chunk"], "left")
+            return single
+        parts = _with_emissions(model, self.parts)
+        edges = parts.mapInArrow(_transfers(model), _TRANSFER).groupBy("seq_id")
+        edges = edges.applyInArrow(_chained(model.log_start, model.log_trans), _EDGES)
+        return single.unionByName(parts.join(edges, ["seq_id", "chunk"], "left"))
+
 
-    @staticmethod
-    def _grouped(model: HiddenMarkovModel, steps: DataFrame) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(F.struct("position", "symbol", "log_emit")))
-        return model.steps(steps, ["seq_id", "chunk"]).groupBy("seq_id", "chunk").agg(ordered.alias("steps"))
+def _with_emissions(model: HiddenMarkovModel, chunks: DataFrame) -> DataFrame:
+    """Gathered chunks as they are, or with emissions in every step when those are too many to send to the tasks."""
+    if model.emissions():
+        return chunks
+    keys = ["seq_id", "chunk"]
+    return gathered(model.steps(chunks.select(*keys, F.inline("steps")), keys), keys)
 
 
 def state_confidence(model: HiddenMarkovModel, sentences: ObservedSentences) -> DataFrame:
@@ -290,7 +337,7 @@ def state_confidence(model: HiddenMarkovModel, sentences: ObservedSentences) ->
     Ties go to the lowest state.  Both are NULL in a sentence that no path can
     produce.
     """
-    return sentences.chunks(model).mapInArrow(_confidences(model.states, model.log_start, model.log_trans), _STATES)
+    return sentences.chunks(model).mapInArrow(_confidences(model), _STATES)
 
 
 def expected_counts(model: HiddenMarkovModel, sentences: ObservedSentences) -> DataFrame:
@@ -299,7 +346,7 @@ def expected_counts(model: HiddenMarkovModel, sentences: ObservedSentences) -> D
     Part ``sentences`` has the number of possible sentences as state 0 and
     their total log-likelihood as state 1.
     """
-    counts = sentences.chunks(model).mapInArrow(_expected(model.states, model.log_start, model.log_trans), _COUNTS)
+    counts = sentences.chunks(model).mapInArrow(_expected(model), _COUNTS)
     return counts.groupBy("part", "state", "target").agg(F.sum("value").alias("value"))
 
 
