@@ -42,3 +42,10 @@ def test_mirrored_patterns_keep_their_own_ids(plain):
     texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
     assert encoded(*texts) == [plain.encode_ordinary(text) for text in texts]
     assert len(np.unique(words.hashed_words(pa.array(texts))[0])) == 2
+
+
+def test_working_memory_does_not_follow_the_batch():
+    """Made-up texts of 4 MB in one batch are encoded a small block at a time."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4000)), "text": ["some words" * 100] * 4000})
+    sizes = [sum(map(len, block["text"].to_pylist())) for block in words.blocks(batch, limit=byte_pairs.BLOCK_BYTES)]
+    assert sum(sizes) == 4_000_000 and max(sizes) <= 512 << 10

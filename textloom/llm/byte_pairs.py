@@ -42,6 +42,8 @@ REMEMBERED_PIECES = 200_000
 # Longer pieces are encoded by the query that contracts many pairs at a time.
 LONG_PIECE_BYTES = 64
 IDS_PER_QUERY = 1_000_000
+# Texts are encoded in blocks of about this many bytes; the arrays of a block take many times as much.
+BLOCK_BYTES = 512 << 10
 
 # A pair's rank is the id of its joined bytes.  All its occurrences in a piece can be contracted at once,
 # with the same result as one by one from the left, unless the merged token and a neighbour can join into
@@ -298,7 +300,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(batch):
+            for block in words.blocks(batch, limit=BLOCK_BYTES):
                 yield pa.RecordBatch.from_arrays([block["doc_id"], _codec(ranks).encode(block["text"])], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encoded, "doc_id bigint, ids array<int>")
@@ -325,7 +327,7 @@ def digests(docs: DataFrame, ranks: bytes, keep_ids: bool = False) -> DataFrame:
 
     def digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(batch):
+            for block in words.blocks(batch, limit=BLOCK_BYTES):
                 ids = _codec(ranks).encode(block["text"])
                 texts = _codec(ranks).decode(ids)
                 listed = _codec(ranks).listed(ids).cast(pa.binary())
