@@ -203,3 +203,10 @@ def test_fit_quality_equals_the_separate_figures(spark):
         features = model.features(docs)
         want = model.lda.logLikelihood(features), model.lda.logPerplexity(features)
         assert model.fit_quality(docs) == pytest.approx(want, rel=1e-9)
+
+
+def test_counting_papers_per_topic_infers_no_topic_again(spark, sf0001):
+    counts = topics.documents_per_topic(spark, sf0001)
+    assert "UDF(" not in counts._jdf.queryExecution().executedPlan().toString()
+    papers = topics.fitted(spark, sf0001).docs.count()
+    assert counts.count() == 10 and counts.agg({"num_papers": "sum"}).first()[0] == papers

@@ -45,14 +45,26 @@ class FittedCorpus:
         self.meta = meta
         self.model = model
         self.stored_at: str | None = None
+        self._mixtures: DataFrame | None = None
 
     def mixtures(self) -> DataFrame:
-        return self.model.transform(self.docs)
+        """``(source_id, mixture)`` for every corpus paper.
+
+        They are inferred once and kept as a table: a filter on the topic
+        would otherwise repeat the inference for every mention of the mixture.
+        """
+        if self._mixtures is None:
+            out_dir = run_dir(self.docs.sparkSession, "topic_mixtures")
+            self._mixtures = write_table(self.model.transform(self.docs), out_dir, "mixtures")
+        return self._mixtures
+
+    def topics(self) -> DataFrame:
+        """``(source_id, topic)``: the dominant topic of every corpus paper."""
+        return self.mixtures().select("source_id", dominant_col().alias("topic"))
 
     def dominant(self) -> DataFrame:
         """``(source_id, year, title, topic)`` for every corpus paper."""
-        topics = self.mixtures().select("source_id", dominant_col().alias("topic"))
-        return self.meta.join(topics, "source_id").select("source_id", "year", "title", "topic")
+        return self.meta.join(self.topics(), "source_id").select("source_id", "year", "title", "topic")
 
 
 def fit_corpus(
@@ -145,7 +157,7 @@ def papers_per_topic(dominant: DataFrame, k: int) -> DataFrame:
 
 def documents_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = fitted(spark, data_dir)
-    return papers_per_topic(fc.dominant(), fc.model.k)
+    return papers_per_topic(fc.topics(), fc.model.k)
 
 
 def topics_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
