@@ -62,3 +62,16 @@ def test_all_stages_at_once_equal_the_single_ones(spark, monkeypatch):
     assert got[0][1][:3] == ["graph", "x", "CIFAR"] and got[1:] == [(2, []), (3, []), (4, [])]
     monkeypatch.setattr(tx, "MAX_DICTIONARY_WORDS", 3)
     assert sorted(map(tuple, tx.prepared(docs, lemmas, stops).collect())) == got
+
+
+def test_texts_are_split_without_a_pattern_search(spark, monkeypatch):
+    # White space and marks of many kinds around made-up words; only ASCII white space ends a token.
+    marks = " \t\n\r\x0b\x0c\x1c\x1f\x85\u00a0\u2003\u2028-.'’²½Ⅷ٣"
+    texts = [f"{a}ab{b}x{a}{b}c{a}Straße{b}" for a in marks for b in marks] + ["", " ", None, "a b", "\U0001d400\U0001d401 𝟘 é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "source_id bigint, full_text string")
+    lemmas = spark.createDataFrame([("ab", "abc")], "form string, lemma string")
+    stops = spark.createDataFrame([("straße",)], "word string")
+    monkeypatch.setattr(tx, "TEXTS_AT_ONCE", 7)
+    whole = tx.prepared(docs, lemmas, stops)
+    assert "regexp" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, tx.regroup(tx.prepared_rows(docs, lemmas, stops)).collect()))

@@ -210,3 +210,10 @@ def test_counting_papers_per_topic_infers_no_topic_again(spark, sf0001):
     assert "UDF(" not in counts._jdf.queryExecution().executedPlan().toString()
     papers = topics.fitted(spark, sf0001).docs.count()
     assert counts.count() == 10 and counts.agg({"num_papers": "sum"}).first()[0] == papers
+
+
+def test_topic_models_of_a_corpus_share_its_term_counts(spark, sf0001):
+    fc = topics.fitted(spark, sf0001)
+    counted = fc.corpus.counted()
+    assert counted is topics.fitted(spark, sf0001, k=5).corpus.counted() and counted.is_cached
+    assert sorted(fc.model.features(counted).collect()) == sorted(fc.model.features(fc.docs).collect())

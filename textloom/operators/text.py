@@ -1,7 +1,7 @@
 """Text preparation: tokenize, lemmatize, normalize, remove stop words.
 
-``prepared`` does all stages at once: Spark splits the texts into tokens, and
-an Arrow kernel puts every distinct word of a batch through the stages once.
+``prepared`` does all stages at once: an Arrow kernel splits the texts at white
+space and puts every distinct piece of a few texts through the stages once.
 
 The single stages work on the long form ``(source_id, pos, token)``, one row per
 token.  The corpus is deduplicated once on ``source_id``, which hash-partitions
@@ -18,9 +18,11 @@ filter ``token IS NOT NULL``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ from textloom.operators.joins import broadcast_if_small
 MAX_RESOURCE_ROWS = 5_000_000
 # Up to this many forms or stop words are looked up in a dictionary inside the tasks.
 MAX_DICTIONARY_WORDS = 200_000
+# Prepared words that a task remembers, and texts that it splits at once.
+MAX_REMEMBERED_WORDS = 100_000
+TEXTS_AT_ONCE = 500
 
 
 # Words of citations, extraction marks and the preprint archive, common in paper texts.
@@ -125,19 +130,27 @@ def tokenized(docs: DataFrame) -> DataFrame:
     return docs.select("source_id", tokenize("full_text").alias("tokens"))
 
 
-def _prepared_words(lemmas: dict[str, str], stops: frozenset[str]):
-    """All stages after the tokenizer, for token arrays."""
+def _prepared_texts(lemmas: dict[str, str], stops: frozenset[str]):
+    """All stages for whole texts."""
 
-    def prepare(word: str) -> str | None:
-        word = lemmas.get(word, word)
+    def prepare(chunk: str) -> str | None:
+        """The prepared word of a text between white space, which holds one token at most."""
+        if not (chunk[:1].isalnum() and chunk[-1:].isalnum()):
+            ends = [i for i, c in enumerate(chunk) if c.isalnum()]
+            chunk = chunk[ends[0] : ends[-1] + 1] if ends else ""
+        if len(chunk) < 2:
+            return None
+        word = lemmas.get(chunk, chunk)
         letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
         return letters if letters and letters.lower() not in stops else None
 
     def prepared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = batch["tokens"].offsets.to_numpy()
-            tokens = batch["tokens"].flatten().dictionary_encode()
-            words = pa.array(map(prepare, tokens.dictionary.to_pylist()), pa.string()).take(tokens.indices)
+        remembered = lru_cache(MAX_REMEMBERED_WORDS)(prepare)
+        for batch in (part for whole in batches for part in _few_texts(whole)):
+            chunks = pc.ascii_split_whitespace(batch["full_text"])
+            ends = chunks.offsets.to_numpy()
+            found = chunks.flatten().dictionary_encode()
+            words = pa.array(map(remembered, found.dictionary.to_pylist()), pa.string()).take(found.indices)
             kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
             arrays = pa.ListArray.from_arrays(pa.array(kept[ends - ends[0]], pa.int32()), words.drop_null())
             yield pa.RecordBatch.from_arrays([batch["source_id"], arrays], names=["source_id", "tokens"])
@@ -145,6 +158,11 @@ def _prepared_words(lemmas: dict[str, str], stops: frozenset[str]):
     return prepared
 
 
+def _few_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices, to bound what is held at once."""
+    return (batch.slice(start, TEXTS_AT_ONCE) for start in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 def prepared(docs: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(source_id, tokens)`` after all four stages, for ``docs`` with one row per paper.
 
@@ -154,6 +172,6 @@ def prepared(docs: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataF
     stops = stop_list(stop_words).where("stop is not null").limit(MAX_DICTIONARY_WORDS + 1).collect()
     if max(len(forms), len(stops)) > MAX_DICTIONARY_WORDS:
         return regroup(prepared_rows(docs, lemmas, stop_words))
-    words = _prepared_words({r["form"]: r["lemma"] for r in forms}, frozenset(r["stop"] for r in stops))
-    tokens = tokenized(docs)
-    return tokens.mapInArrow(words, tokens.schema)
+    words = _prepared_texts({r["form"]: r["lemma"] for r in forms}, frozenset(r["stop"] for r in stops))
+    texts = docs.select("source_id", F.make_valid_utf8(F.coalesce("full_text", F.lit(""))).alias("full_text"))
+    return texts.mapInArrow(words, tokenized(docs).schema)

@@ -29,6 +29,28 @@ DEFAULT_ITERATIONS = 20
 DEFAULT_SUBSAMPLING = 0.05
 
 
+def term_counter(vocabulary: DataFrame) -> CountVectorizerModel:
+    """Counts the terms of ``vocabulary(term_index, term)`` in token arrays."""
+    terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
+
+
+def counted_terms(docs: DataFrame, counter: CountVectorizerModel) -> DataFrame:
+    """``(source_id, tf)``: the term counts of ``docs(source_id, tokens)`` as vectors."""
+    return counter.transform(docs.select("source_id", "tokens")).select("source_id", "tf")
+
+
+def fitted_idf(counted: DataFrame) -> IDFModel:
+    """The inverse document frequencies of the terms in ``counted(source_id, tf)``."""
+    return IDF(inputCol="tf", outputCol="tfidf").fit(counted)
+
+
+def idf_table(spark: SparkSession, idf: IDFModel) -> DataFrame:
+    """``(term_index, df, idf)``: one row per vocabulary term."""
+    rows = [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(idf.docFreq, idf.idf.toArray()))]
+    return spark.createDataFrame(rows, "term_index int, df bigint, idf double")
+
+
 class TopicModel:
     """A fitted topic model with the vocabulary and feature stages it needs."""
 
@@ -60,14 +82,14 @@ class TopicModel:
         """Fit on ``docs(source_id, tokens)`` with ``vocabulary(term_index, term)``.
 
         ``weighting`` is ``'tfidf'`` (counts times IDF) or ``'tf'`` (raw counts).
+        Here and below, documents that ``counted_terms`` has counted with this
+        vocabulary may be given instead, so several fits count them once.
         """
         if weighting not in ("tfidf", "tf"):
             raise ValueError("weighting must be 'tfidf' or 'tf'")
-        terms = [r["term"] for r in vocabulary.orderBy("term_index").select("term").collect()]
-        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
-        counted = counter.transform(docs.select("source_id", "tokens"))
-        idf = IDF(inputCol="tf", outputCol="tfidf").fit(counted) if weighting == "tfidf" else None
-        model = cls(vocabulary, counter, idf, None)
+        model = cls(vocabulary, term_counter(vocabulary), None, None)
+        if weighting == "tfidf":
+            model.idf = fitted_idf(model._counted(docs))
         features = model.features(docs).sortWithinPartitions("source_id")
         lda = LDA(
             k=k,
@@ -82,9 +104,12 @@ class TopicModel:
         model.lda = lda.fit(features)
         return model
 
+    def _counted(self, docs: DataFrame) -> DataFrame:
+        return docs.select("source_id", "tf") if "tf" in docs.columns else counted_terms(docs, self.counter)
+
     def features(self, docs: DataFrame) -> DataFrame:
         """``(source_id, features)`` vectors for ``docs(source_id, tokens)``."""
-        counted = self.counter.transform(docs.select("source_id", "tokens"))
+        counted = self._counted(docs)
         if self.idf is None:
             return counted.select("source_id", F.col("tf").alias("features"))
         return self.idf.transform(counted).select("source_id", F.col("tfidf").alias("features"))
@@ -107,9 +132,7 @@ class TopicModel:
         """``(term_index, df, idf)`` of the fitted IDF stage (one row per vocabulary term)."""
         if self.idf is None:
             raise ValueError("the model was fitted on raw counts and has no IDF stage")
-        spark = self.vocabulary.sparkSession
-        rows = [(i, int(d), float(w)) for i, (d, w) in enumerate(zip(self.idf.docFreq, self.idf.idf.toArray()))]
-        return spark.createDataFrame(rows, "term_index int, df bigint, idf double")
+        return idf_table(self.vocabulary.sparkSession, self.idf)
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """``(source_id, mixture)``: each document's weights over the k topics.
@@ -119,7 +142,7 @@ class TopicModel:
         Without any vocabulary term the mixture is all zeros.
         """
         spread = F.array_repeat(F.lit(1.0 / self.k), self.k)
-        counted = self.counter.transform(docs.select("source_id", "tokens"))
+        counted = self._counted(docs)
         features = F.col("tf") if self.idf is None else F.col("tfidf")
         weighted = counted if self.idf is None else self.idf.transform(counted)
         dist = self.lda.transform(weighted.select("source_id", "tf", features.alias("features")))

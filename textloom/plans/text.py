@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from textloom.operators import features as feat
 from textloom.operators import text as tx
 from textloom.operators.related import related_documents
+from textloom.operators.topics import counted_terms, term_counter
 from textloom.session import run_dir
 from textloom.sources.sinks import write_table
 from textloom.sources.tables import load_table, table_versions
@@ -51,6 +52,7 @@ class PreparedCorpus:
         self._vocab = None
         self._tf = None
         self._idf = None
+        self._counted = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **kw) -> "PreparedCorpus":
@@ -79,6 +81,12 @@ class PreparedCorpus:
             self._tf = feat.term_frequencies(self.terms(), self.vocabulary()).cache()
         return self._tf
 
+    def counted(self) -> DataFrame:
+        """``(source_id, tf)``: the term frequencies as one vector per paper, counted once for all topic models."""
+        if self._counted is None:
+            self._counted = counted_terms(self.prepared, term_counter(self.vocabulary())).persist()
+        return self._counted
+
     def idf(self) -> DataFrame:
         if self._idf is None:
             self._idf = feat.idf_weights(self.term_frequencies(), self.prepared).cache()
@@ -88,7 +96,7 @@ class PreparedCorpus:
         return feat.tfidf(self.term_frequencies(), self.idf())
 
     def unpersist(self) -> None:
-        for df in (self.prepared, self._vocab, self._tf, self._idf):
+        for df in (self.prepared, self._vocab, self._tf, self._idf, self._counted):
             if df is not None:
                 df.unpersist()
 
