@@ -212,6 +212,17 @@ def test_counting_papers_per_topic_infers_no_topic_again(spark, sf0001):
     assert counts.count() == 10 and counts.agg({"num_papers": "sum"}).first()[0] == papers
 
 
+def test_a_model_on_raw_counts_is_stored_without_a_row_per_term(spark, sf0001, monkeypatch):
+    from tests.frames import assert_same_rows
+    from textloom.plans.text import PreparedCorpus
+
+    topics.release_models()
+    with monkeypatch.context() as patched:
+        patched.delattr(PreparedCorpus, "term_frequencies")
+        fc = topics.fitted(spark, sf0001, weighting="tf")
+    assert_same_rows(spark.read.parquet(f"{fc.stored_at}/idf_weights"), fc.corpus.idf().toPandas())
+
+
 def test_topic_models_of_a_corpus_share_its_term_counts(spark, sf0001):
     fc = topics.fitted(spark, sf0001)
     counted = fc.corpus.counted()

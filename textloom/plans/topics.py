@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators import text as tx
 from textloom.operators.factorisation import factorised
-from textloom.operators.topics import DEFAULT_TOPICS, TopicModel, dominant_topic as dominant_col
+from textloom.operators.topics import DEFAULT_TOPICS, TopicModel, dominant_topic as dominant_col, fitted_idf, idf_table
 from textloom.plans.text import PreparedCorpus, prepared_corpus, release_corpora
 from textloom.session import join_path, run_dir
 from textloom.sources import csv as csvio
@@ -96,8 +96,8 @@ def keep_model(fc: FittedCorpus, out_dir: str) -> None:
     """
     if fc.stored_at is None:
         fc.model.save(join_path(out_dir, "model"))
-        weights = fc.model.idf_weights() if fc.model.idf is not None else fc.corpus.idf()
-        write_table(weights, out_dir, "idf_weights")
+        idf = fc.model.idf or fitted_idf(fc.corpus.counted())
+        write_table(idf_table(fc.docs.sparkSession, idf), out_dir, "idf_weights")
         fc.stored_at = out_dir
     elif fc.stored_at != out_dir:
         spark = fc.docs.sparkSession
