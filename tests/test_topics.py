@@ -212,6 +212,19 @@ def test_counting_papers_per_topic_infers_no_topic_again(spark, sf0001):
     assert counts.count() == 10 and counts.agg({"num_papers": "sum"}).first()[0] == papers
 
 
+def test_coherence_reads_the_documents_once_for_all_topics(spark):
+    texts = [[w for i, w in enumerate("abcdef") if n >> i & 1] * 2 for n in range(1, 60)]
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>").repartition(3)
+    words = [(2, 1, ["a", "b", "f"]), (2, 2, ["f", "b", "a"]), (3, 1, ["e", "a", "c", "d"])]
+    got = topics.coherence(spark.createDataFrame(words, "n_topics int, topic int, words array<string>"), docs)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+    found = {(r["n_topics"], r["topic"]): r["coherence"] for r in got.collect()}
+    for k, topic, top in words:
+        pairs = [(u, v) for i, u in enumerate(top) for v in top[i + 1 :]]
+        scores = [math.log((sum(u in t and v in t for t in texts) + 1) / sum(u in t for t in texts)) for u, v in pairs]
+        assert found[k, topic] == pytest.approx(sum(scores) / len(scores))
+
+
 def test_a_model_on_raw_counts_is_stored_without_a_row_per_term(spark, sf0001, monkeypatch):
     from tests.frames import assert_same_rows
     from textloom.plans.text import PreparedCorpus

@@ -13,8 +13,12 @@ need it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,30 +273,43 @@ def stored_topic_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return abstract_topics(model, *tables)
 
 
+def _held_together(words: list[str]):
+    """Counts, for every two of ``words``, the documents with both (``n``) and with the first (``n_u``)."""
+    known = pa.array(words, pa.string())
+
+    def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = np.zeros((len(words), len(words)), np.int64)
+        for batch in batches:
+            places = pc.index_in(pc.list_flatten(batch["tokens"]), value_set=known)
+            found = places.is_valid()
+            held = np.zeros((batch.num_rows, len(words)), np.float32)
+            held[pc.list_parent_indices(batch["tokens"]).filter(found).to_numpy(), places.filter(found).to_numpy()] = 1
+            together += (held.T @ held).astype(np.int64)
+        single = together.diagonal()
+        u, v = np.nonzero(np.broadcast_to(single[:, None] > 0, together.shape))
+        columns = [known.take(pa.array(u)), known.take(pa.array(v)), pa.array(together[u, v]), pa.array(single[u])]
+        yield pa.RecordBatch.from_arrays(columns, names=["u", "v", "n", "n_u"])
+
+    return counts
+
+
 def coherence(topics: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to ``topics(n_topics, topic, words)`` how well the words of each occur together.
 
     ``coherence`` is the mean of ``ln((D(u, v) + 1) / D(u))`` over all pairs
     with ``u`` before ``v``; D counts the rows of ``docs(tokens)`` that hold the
     words.  With fewer than two words it is NULL.
-    """
-
-    def pairs(words: str):
-        """Every word with itself and with each word after it."""
-        return F.flatten(
-            F.transform(words, lambda u, i: F.transform(F.slice(words, i + 1, F.size(words)), lambda v: F.struct(u.alias("u"), v.alias("v"))))
-        )
 
+    Topics share many words, so the documents are read once for all of them.
+    """
     key = ["n_topics", "topic"]
-    all_words = topics.agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("all_words"))
-    # The few topic words of a document are found once, then looked up per topic.
-    held = docs.crossJoin(F.broadcast(all_words)).select(F.array_intersect("all_words", "tokens").alias("held"))
-    present = held.crossJoin(F.broadcast(topics)).select(*key, F.array_intersect("words", "held").alias("present"))
-    counts = present.select(*key, F.inline(pairs("present"))).groupBy(*key, "u", "v").agg(F.count(F.lit(1)).alias("n"))
-    single = counts.where("u = v").select(*key, "u", F.col("n").alias("n_u"))
-    both = topics.select(*key, F.inline(pairs("words"))).where("u <> v").join(counts, [*key, "u", "v"], "left")
-    score = F.log((F.coalesce("n", F.lit(0)) + 1) / F.col("n_u"))
-    means = both.join(single, [*key, "u"]).groupBy(*key).agg(F.avg(score).alias("coherence"))
+    words = sorted({word for row in topics.select("words").collect() for word in row["words"]})
+    counts = docs.select("tokens").mapInArrow(_held_together(words), "u string, v string, n bigint, n_u bigint")
+    counts = counts.groupBy("u", "v").agg(F.sum("n").alias("n"), F.sum("n_u").alias("n_u"))
+    following = F.transform("words", lambda u, i: F.transform(F.slice("words", i + 2, F.size("words")), lambda v: F.struct(u.alias("u"), v.alias("v"))))
+    pairs = topics.select(*key, F.inline(F.flatten(following)))
+    score = F.log((F.col("n") + 1) / F.col("n_u"))
+    means = pairs.join(counts, ["u", "v"]).groupBy(*key).agg(F.avg(score).alias("coherence"))
     return topics.join(means, key, "left").select(*key, "words", "coherence")
 
 
